@@ -59,19 +59,29 @@ def is_number_kind(k: Column) -> Column:
     return k.isin(*NUMBER_KINDS) | F.startswith(k, F.lit("DECIMAL"))
 
 
-def text(v: Column, field: str) -> Column:
-    """The field when it is a JSON string, exactly as written; else null."""
-    return F.when(kind(v, field) == "STRING", F.try_variant_get(v, _path(field), "string"))
+def text(v: Column, field: str, k: Column | None = None) -> Column:
+    """The field when it is a JSON string, exactly as written; else null.
+    ``k`` may carry the field's precomputed ``kind``."""
+    k = kind(v, field) if k is None else k
+    return F.when(k == "STRING", F.try_variant_get(v, _path(field), "string"))
 
 
-def number(v: Column, field: str) -> Column:
+def number(v: Column, field: str, k: Column | None = None) -> Column:
     """The field as a double when it is a JSON number; else null."""
-    return F.when(is_number_kind(kind(v, field)), F.try_variant_get(v, _path(field), "double"))
+    k = kind(v, field) if k is None else k
+    return F.when(is_number_kind(k), F.try_variant_get(v, _path(field), "double"))
 
 
-def integer(v: Column, field: str) -> Column:
+def integer(v: Column, field: str, k: Column | None = None) -> Column:
     """The field as an int when it is a JSON integer; else null."""
-    return F.when(kind(v, field) == "BIGINT", F.try_variant_get(v, _path(field), "int"))
+    k = kind(v, field) if k is None else k
+    return F.when(k == "BIGINT", F.try_variant_get(v, _path(field), "int"))
+
+
+def with_kinds(df, v: str, fields, prefix: str = "_k_"):
+    """Add one column per field holding its JSON type, so later reads reuse it
+    instead of re-deriving it (keeps generated code small)."""
+    return df.withColumns({prefix + f.replace(".", "_"): kind(F.col(v), f) for f in fields})
 
 
 def json_text(v: Column, field: str) -> Column:
@@ -92,8 +102,8 @@ def numeric_text(s: Column) -> Column:
              .when(special, F.lit(float("inf"))))
 
 
-def number_or_numeric_text(v: Column, field: str) -> Column:
+def number_or_numeric_text(v: Column, field: str, k: Column | None = None) -> Column:
     """A JSON number, or text that reads as one; null for anything else."""
-    k = kind(v, field)
+    k = kind(v, field) if k is None else k
     return (F.when(is_number_kind(k), F.try_variant_get(v, _path(field), "double"))
              .when(k == "STRING", numeric_text(F.try_variant_get(v, _path(field), "string"))))

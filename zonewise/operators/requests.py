@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
-from zonewise.functions.text import python_value_text
+from zonewise.functions.text import with_python_texts
 from zonewise.operators.common import total
 
 # Operations the cache can key, with the prefix of their keys.
@@ -30,16 +30,17 @@ def _integer_text(s: Column) -> Column:
     return F.when(F.regexp_like(t, F.lit(r"^[+-]?[0-9]+$")), t.try_cast("int"))
 
 
-def bind_threshold(v: Column) -> Column:
+REQUEST_FIELDS = ("request_id", "operacion", "zona_id", "zona_id_a", "zona_id_b", "confidence_min", "bins")
+
+
+def bind_threshold(v: Column, k: Column) -> Column:
     """confidence_min: a JSON number or numeric text; 0.0 when absent; else null."""
-    return F.when(~J.present(v, "confidence_min"), F.lit(DEFAULT_THRESHOLD)) \
-            .otherwise(J.number_or_numeric_text(v, "confidence_min"))
+    return F.when(k.isNull(), F.lit(DEFAULT_THRESHOLD)).otherwise(J.number_or_numeric_text(v, "confidence_min", k))
 
 
-def bind_bins(v: Column) -> Column:
+def bind_bins(v: Column, k: Column) -> Column:
     """bins: 5 when absent; an integer or integer text as is; a fraction cut to its
     whole part; null for other text, null, or anything below 1."""
-    k = J.kind(v, "bins")
     raw = (F.when(k.isNull(), F.lit(DEFAULT_BINS))
             .when(k == "BIGINT", F.try_variant_get(v, "$.bins", "int"))
             .when(J.is_number_kind(k), F.try_variant_get(v, "$.bins", "double").try_cast("int"))
@@ -47,38 +48,44 @@ def bind_bins(v: Column) -> Column:
     return F.when(raw >= 1, raw)
 
 
-def request_fields(v: Column) -> list[Column]:
-    """Typed parameters of a request object held in VARIANT ``v``."""
-    parsed = J.is_object(v)
-    c, b = bind_threshold(v), bind_bins(v)
+def with_request_fields(df: DataFrame, v: str) -> DataFrame:
+    """Add the typed parameters of the request object in VARIANT column ``v``:
+    parsed, request_id, op, zone, zone_a, zone_b, min_confidence, bins, error.
+    The JSON types are derived once, in their own projection."""
+    vc = F.col(v)
+    d = J.with_kinds(df.withColumn("parsed", J.is_object(vc)), v, REQUEST_FIELDS, prefix="_rk_")
+    k = {f: F.col("_rk_" + f) for f in REQUEST_FIELDS}
+    parsed = F.col("parsed")
     fields = {
-        "request_id": J.text(v, "request_id"), "op": J.text(v, "operacion"), "zone": J.text(v, "zona_id"),
-        "zone_a": J.text(v, "zona_id_a"), "zone_b": J.text(v, "zona_id_b"), "min_confidence": c, "bins": b,
+        "request_id": J.text(vc, "request_id", k["request_id"]), "op": J.text(vc, "operacion", k["operacion"]),
+        "zone": J.text(vc, "zona_id", k["zona_id"]), "zone_a": J.text(vc, "zona_id_a", k["zona_id_a"]),
+        "zone_b": J.text(vc, "zona_id_b", k["zona_id_b"]),
+        "min_confidence": bind_threshold(vc, k["confidence_min"]), "bins": bind_bins(vc, k["bins"]),
     }
-    cols = [parsed.alias("parsed")] + [F.when(parsed, e).alias(n) for n, e in fields.items()]
+    d = d.withColumns({n: F.when(parsed, e) for n, e in fields.items()})
     error = (F.when(~parsed, F.lit("payload is not a JSON object"))
-              .when(c.isNull(), F.lit("confidence_min is not a number"))
-              .when(b.isNull(), F.lit("bins is not a whole number of at least 1")))
-    return cols + [error.alias("error")]
-
-
-def request_key(v: Column) -> Column:
-    """The cache key, printed the way the cache service formats it; null for
-    operations it cannot key and for payloads that are not objects."""
-    op = J.text(v, "operacion")
-    z = python_value_text(v, "zona_id", "None")
-    c = python_value_text(v, "confidence_min", KEY_DEFAULT_THRESHOLD)
-    b = python_value_text(v, "bins", KEY_DEFAULT_BINS)
+              .when(F.col("min_confidence").isNull(), F.lit("confidence_min is not a number"))
+              .when(F.col("bins").isNull(), F.lit("bins is not a whole number of at least 1")))
+    return d.withColumn("error", error).drop(*["_rk_" + f for f in REQUEST_FIELDS])
+
+
+def with_request_key(df: DataFrame, v: str = "v", out: str = "key") -> DataFrame:
+    """Add the cache key of the request object in VARIANT column ``v``, printed
+    the way the cache service formats it; null for operations it cannot key and
+    for payloads that are not objects."""
+    d = with_python_texts(df, v, [("_kz", "zona_id", "None"), ("_kc", "confidence_min", KEY_DEFAULT_THRESHOLD),
+                                  ("_kb", "bins", KEY_DEFAULT_BINS)])
+    op = J.text(F.col(v), "operacion")
+    z, c, b = F.col("_kz"), F.col("_kc"), F.col("_kb")
     key = F.when(op == "Q5", F.concat(F.lit("dist:"), z, F.lit(":bins="), b))
     for o in ("Q1", "Q2", "Q3"):
         key = key.when(op == o, F.concat(F.lit(KEY_PREFIXES[o] + ":"), z, F.lit(":conf="), c))
-    return F.when(J.is_object(v), key)
+    return d.withColumn(out, F.when(J.is_object(F.col(v)), key)).drop("_kz", "_kc", "_kb")
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
     """Every request message with its parsed payload ``v`` and bound parameters."""
-    v = J.parse(F.col("payload"))
-    return log.withColumn("v", v).select("*", *request_fields(F.col("v")))
+    return with_request_fields(log.withColumn("v", J.parse(F.col("payload"))), "v")
 
 
 def bind_requests(log: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def bind_requests(log: DataFrame) -> DataFrame:
 
 def keyed_requests(log: DataFrame) -> DataFrame:
     """Request messages with their cache key (null when unkeyable or unreadable)."""
-    return log.withColumn("v", J.parse(F.col("payload"))).withColumn("key", request_key(F.col("v")))
+    return with_request_key(log.withColumn("v", J.parse(F.col("payload"))))
 
 
 def request_keys(log: DataFrame) -> DataFrame:

@@ -183,19 +183,19 @@ def label_precision(edges: Column) -> Column:
     n = F.size(edges)
     ok = F.filter(F.sequence(F.lit(LABEL_PRECISION), F.lit(LABEL_PRECISION_MAX)),
                   lambda p: F.size(F.array_distinct(F.transform(edges, lambda e: _round_edge(e, p)))) == n)
-    return F.coalesce(F.element_at(ok, 1), F.lit(LABEL_PRECISION))
+    return F.coalesce(F.try_element_at(ok, F.lit(1)), F.lit(LABEL_PRECISION))
 
 
 def with_histogram_labels(df: DataFrame, edges: str = "edges", out: str = "labels") -> DataFrame:
     """Add ``(a, b]`` labels per bin.  Each step is its own projection so the
     precision and the edge texts are computed once per row, not once per bin."""
     shown = (df.withColumn("_precision", label_precision(F.col(edges)))
-               .withColumn("_shown", F.transform(edges, lambda e: python_float_text(
-                   _round_edge(e, F.col("_precision"))))))
+               .withColumn("_rounded", F.transform(edges, lambda e: _round_edge(e, F.col("_precision"))))
+               .withColumn("_shown", F.transform("_rounded", python_float_text)))
     labels = F.transform(F.sequence(F.lit(1), F.size(edges) - 1),
                          lambda j: F.concat(F.lit("("), F.element_at("_shown", j), F.lit(", "),
                                             F.element_at("_shown", j + 1), F.lit("]")))
-    return shown.withColumn(out, labels).drop("_precision", "_shown")
+    return shown.withColumn(out, labels).drop("_precision", "_rounded", "_shown")
 
 
 def confidence_histogram(features: DataFrame, params: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -232,7 +232,7 @@ def confidence_histogram(features: DataFrame, params: DataFrame, stats: DataFram
                   F.array().cast("array<struct<interval:string,frequency:bigint>>")).otherwise(
         F.transform(F.sequence(F.lit(1), F.col("bins")),
                     lambda j: F.struct(F.element_at(labels, j).alias("interval"),
-                                       F.coalesce(F.element_at(F.col("freq"), j), F.lit(0)).cast("long")
+                                       F.coalesce(F.try_element_at(F.col("freq"), j), F.lit(0)).cast("long")
                                         .alias("frequency"))))
     return out.select("zone", "min_confidence", "bins", hist.alias("histogram"))
 
