@@ -13,8 +13,9 @@ response no episode is open, and a miss at least 15 s after the key's
 previous miss always finds the previous episode closed.  The history of each
 key therefore splits into independent segments between such reset points.
 The segment boundaries come from bucketed ordered scans (no task ever holds a
-whole key), and only each segment's short fold runs in Python, grouped by
-(key, segment start).
+whole key).  A segment whose misses all fall within one window of its first
+holds a single episode and is closed with column expressions; only segments
+spanning longer run a short fold in Python, grouped by (key, segment start).
 """
 
 from __future__ import annotations
@@ -97,9 +98,10 @@ def _fold_segment(timeout_us: int, deadlines: int):
     return fold
 
 
-def build_episodes(misses: DataFrame, replies: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS,
-                   max_resends: int = MAX_RESENDS, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
-    """One row per episode: key, opened_at, closed_at, outcome, retries, request_json."""
+def episode_segments(misses: DataFrame, replies: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS,
+                     max_resends: int = MAX_RESENDS, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
+    """Each first-send miss with its segment (the latest reset point at or
+    before it), the first reply strictly after it, and the data's end."""
     timeout_us = timeout_seconds * US
     window_us = timeout_us * (max_resends + 1)
     m = misses.select("key", F.unix_micros("t").alias("t_us"), "msg_partition", "msg_offset", "request_json",
@@ -108,23 +110,66 @@ def build_episodes(misses: DataFrame, replies: DataFrame, timeout_seconds: int =
     r = replies.select("key", F.unix_micros("published_at").alias("t_us"), "msg_partition", "msg_offset",
                        F.lit(None).cast("string").alias("request_json"), F.lit(0).alias("_rank"),
                        F.lit(None).cast("long").alias("_miss_t"), F.unix_micros("published_at").alias("_resp_t"))
-    u = m.unionByName(r)
+    u = m.unionByName(r).persist()
     as_of = total(u, F.max("t_us"))
 
     # the previous miss strictly earlier: a gap of a full window resets the key
     u = running_max(u, "_miss_t", "t_us", "_prev_miss", keys=["key"], strict=True, bucket_us=bucket_us)
     gap = F.col("_miss_t").isNotNull() & (F.col("_prev_miss").isNull()
                                           | (F.col("_miss_t") - F.col("_prev_miss") >= F.lit(window_us)))
-    u = u.withColumn("_gap_t", F.when(gap, F.col("_miss_t")))
+    u = u.withColumn("_gap_t", F.when(gap, F.col("_miss_t"))).persist()
     # latest reset at or before each row; first response strictly after it
     u = running_max(u, ["_resp_t", "_gap_t"], "t_us", ["_last_resp", "_last_gap"], keys=["key"],
-                    tie=["_rank", "msg_partition", "msg_offset"], bucket_us=bucket_us)
+                    tie=["_rank", "msg_partition", "msg_offset"], bucket_us=bucket_us).persist()
     u = running_max(u, "_resp_t", "t_us", "next_resp_us", keys=["key"], strict=True, reverse=True,
                     bucket_us=bucket_us)
-    seg = u.where(F.col("_rank") == 1).select(
+    return u.where(F.col("_rank") == 1).select(
         "key", "t_us", "msg_partition", "msg_offset", "request_json", "next_resp_us",
         F.greatest("_last_resp", "_last_gap").alias("segment"), as_of.alias("as_of_us"))
-    ep = seg.groupBy("key", "segment").applyInPandas(_fold_segment(timeout_us, max_resends + 1), EPISODE_SCHEMA)
+
+
+def _close_single(g: DataFrame, timeout_us: int, deadlines: int) -> DataFrame:
+    """Close a segment that holds one episode (all its misses fall within one
+    window of the first): answered by the segment's ending reply if it comes in
+    time, else dead-lettered at the last deadline, else still open at as_of."""
+    window_us = timeout_us * deadlines
+    o, end, as_of = F.col("opened_us"), F.col("next_resp_us"), F.col("as_of_us")
+    answered = end.isNotNull() & (end <= o + F.lit(window_us))
+    dead = ~answered & (o + F.lit(window_us) <= as_of)
+    passed_before_reply = F.least(F.lit(deadlines), F.greatest(F.lit(0), F.ceil((end - o) / F.lit(timeout_us)) - 1))
+    passed_by_end = F.least(F.lit(deadlines - 1), F.greatest(F.lit(0), F.floor((as_of - o) / F.lit(timeout_us))))
+    return g.select(
+        "key", "opened_us",
+        F.when(answered, end).when(dead, o + F.lit(window_us)).alias("closed_us"),
+        F.when(answered, F.lit("answered")).when(dead, F.lit("dead_letter")).otherwise(F.lit("open"))
+         .alias("outcome"),
+        F.when(answered, passed_before_reply).when(dead, F.lit(deadlines)).otherwise(passed_by_end)
+         .cast("int").alias("retries"),
+        "request_json")
+
+
+def build_episodes(misses: DataFrame, replies: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS,
+                   max_resends: int = MAX_RESENDS, bucket_us: int = SCAN_BUCKET_US) -> DataFrame:
+    """One row per episode: key, opened_at, closed_at, outcome, retries, request_json.
+
+    Most segments hold one episode and are closed with column expressions;
+    only segments whose misses span a full window run the Python fold.
+    """
+    timeout_us = timeout_seconds * US
+    deadlines = max_resends + 1
+    window_us = timeout_us * deadlines
+    seg = episode_segments(misses, replies, timeout_seconds, max_resends, bucket_us).persist()
+    g = seg.groupBy("key", "segment").agg(
+        F.min(F.struct("t_us", "msg_partition", "msg_offset", "request_json")).alias("_first"),
+        F.max("t_us").alias("_last"), F.max("next_resp_us").alias("next_resp_us"),
+        F.max("as_of_us").alias("as_of_us"))
+    g = g.select("key", "segment", F.col("_first.t_us").alias("opened_us"),
+                 F.col("_first.request_json").alias("request_json"), "_last", "next_resp_us", "as_of_us")
+    single = _close_single(g.where(F.col("_last") - F.col("opened_us") < F.lit(window_us)), timeout_us, deadlines)
+    long_segments = g.where(F.col("_last") - F.col("opened_us") >= F.lit(window_us)).select("key", "segment")
+    chained = seg.join(long_segments, ["key", "segment"], "left_semi") \
+                 .groupBy("key", "segment").applyInPandas(_fold_segment(timeout_us, deadlines), EPISODE_SCHEMA)
+    ep = single.unionByName(chained)
     return ep.select("key", F.timestamp_micros("opened_us").alias("opened_at"),
                      F.timestamp_micros("closed_us").alias("closed_at"), "outcome", "retries", "request_json")
 
