@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
-from zonewise.functions.timefns import epoch_to_timestamp
 from zonewise.operators import answers as A
 from zonewise.operators import requests as R
 from zonewise.sources.tables import read_table
@@ -54,22 +53,10 @@ def answer_request_log(spark: SparkSession, base: str) -> DataFrame:
     return out.select("msg_partition", "msg_offset", "request_id", "op", *A.RESULT_COLS, "error")
 
 
-def bind_misses(log: DataFrame) -> DataFrame:
-    """Miss messages whose payload holds a request object, with its bound parameters."""
-    v = J.parse(F.col("payload"))
-    d = log.withColumn("v", v).withColumn("rq", J.sub(F.col("v"), "request")) \
-           .where(J.is_object(F.col("v")) & J.is_object(F.col("rq")))
-    rc = F.when(J.present(F.col("v"), "retry_count"), J.integer(F.col("v"), "retry_count")).otherwise(F.lit(0))
-    d = d.select("msg_partition", "msg_offset", "published_at", J.text(F.col("v"), "key").alias("key"),
-                 epoch_to_timestamp(J.number(F.col("v"), "inicio")).alias("started_at"),
-                 rc.alias("retry_count"), "rq")
-    return R.with_request_fields(d, "rq").drop("rq")
-
-
 def answer_cache_misses(spark: SparkSession, base: str) -> DataFrame:
     """The responder over the whole miss topic: one response record per miss message."""
     features, zones = _zone_inputs(spark, base)
-    out = A.answer_requests(bind_misses(read_table(spark, base, "miss_log")), features, zones)
+    out = A.answer_requests(R.bind_misses(read_table(spark, base, "miss_log")), features, zones)
     return out.select("msg_partition", "msg_offset", "key", "started_at", "retry_count", "op", *A.RESULT_COLS,
                       "error")
 
