@@ -39,8 +39,9 @@ def kind(v: Column, field: str | None = None) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the parsed value is a JSON object; false for anything else."""
-    return F.coalesce(F.startswith(kind(v), F.lit("OBJECT<")), F.lit(False))
+    """True when the parsed value is a JSON object; false for anything else.
+    (Only an object casts to a struct; the empty struct reads no field.)"""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_nonempty_object(v: Column) -> Column:

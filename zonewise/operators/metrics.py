@@ -34,27 +34,38 @@ WINDOW_COLUMNS = ("window_start", "window_end", "throughput", "hits", "misses",
                   "max_retry", "hit_rate", "miss_rate", "retry_rate", "dlq_rate")
 
 
-def metric_fields(v: Column) -> list[Column]:
-    """The six fields of a metric event, each null unless of its JSON type."""
-    obj = J.is_object(v)
-    ts = F.when(obj, J.number(v, "timestamp"))
-    return [
-        ts.alias("timestamp"),
-        F.when(obj, J.text(v, "tipo")).alias("kind"),
-        F.when(obj, J.text(v, "clave")).alias("key"),
-        F.when(obj, J.integer(v, "retry_count")).alias("retry_count"),
-        F.when(obj, J.number(v, "latencia")).alias("latency"),
-        F.when(obj, J.text(v, "service")).alias("service"),
-        event_time(ts).alias("event_time"),
-        (~obj).alias("corrupt"),
-    ]
+METRIC_FIELDS = ("timestamp", "tipo", "clave", "retry_count", "latencia", "service")
+
+
+def with_metric_fields(df: DataFrame, v: str = "_v") -> DataFrame:
+    """Add the six typed fields of the metric event in VARIANT column ``v``
+    (each null unless of its JSON type), the whole-second event time and a
+    corrupt flag.  The object test and the JSON types are computed once, in
+    their own projection, and then only referenced."""
+    vc = F.col(v)
+    d = J.with_kinds(df.withColumn("_obj", J.is_object(vc)), v, METRIC_FIELDS, prefix="_mk_")
+    k = {f: F.col("_mk_" + f) for f in METRIC_FIELDS}
+    obj = F.col("_obj")
+    d = d.withColumns({
+        "timestamp": F.when(obj, J.number(vc, "timestamp", k["timestamp"])),
+        "kind": F.when(obj, J.text(vc, "tipo", k["tipo"])),
+        "key": F.when(obj, J.text(vc, "clave", k["clave"])),
+        "retry_count": F.when(obj, J.integer(vc, "retry_count", k["retry_count"])),
+        "latency": F.when(obj, J.number(vc, "latencia", k["latencia"])),
+        "service": F.when(obj, J.text(vc, "service", k["service"])),
+        "corrupt": ~obj,
+    })
+    d = d.withColumn("event_time", event_time(F.col("timestamp")))
+    return d.drop("_obj", *["_mk_" + f for f in METRIC_FIELDS])
 
 
 def decode_metric_log(log: DataFrame) -> DataFrame:
     """Every message with the six typed fields, whole-second event time and a
     corrupt flag for payloads that are not JSON objects."""
-    v = J.parse(F.col("payload"))
-    return log.select("msg_partition", "msg_offset", "published_at", *metric_fields(v))
+    d = with_metric_fields(log.select("msg_partition", "msg_offset", "published_at",
+                                      J.parse(F.col("payload")).alias("_v")))
+    return d.select("msg_partition", "msg_offset", "published_at", "timestamp", "kind", "key", "retry_count",
+                    "latency", "service", "event_time", "corrupt")
 
 
 def with_kind_flags(events: DataFrame) -> DataFrame:
