@@ -8,6 +8,8 @@ is different from an absent field.  Everything stays inside the JVM.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,23 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+_observations = itertools.count()
+
+
+def with_parsed(df, text: str, out: str = "v", label: str = "messages"):
+    """Add VARIANT column ``out`` parsed from ``text``, and observe how many
+    messages were read and how many did not parse (``df.observe`` metrics).
+
+    The observation also fixes the parse in place: Spark does not push later
+    filters on decoded fields below it, so each payload is parsed once, after
+    any spreading of the scan, instead of once more inside a pushed filter.
+    """
+    parsed = df.withColumn(out, parse(F.col(text)))
+    name = f"{label}_{next(_observations)}"
+    return parsed.observe(name, F.count(F.lit(1)).alias("messages"),
+                          F.count_if(F.col(out).isNull()).alias("unreadable"))
+
+
 def sub(v: Column, field: str) -> Column:
     """The field as a VARIANT: SQL null when absent, a variant null when JSON null."""
     return F.try_variant_get(v, _path(field), "variant")

@@ -22,7 +22,7 @@ DEFAULT_SERVICE = "cache"
 
 
 def _with_parsed(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("_v", J.parse(F.col("body")))
+    return J.with_parsed(posts, "body", "_v")
 
 
 def rejection_reason(body: Column, v: Column) -> Column:

@@ -51,7 +51,7 @@ def first_misses(miss_log: DataFrame) -> DataFrame:
     """First sends: JSON-object misses with a non-empty text key, retry_count 0
     or absent, and a start time (``inicio``); each at its start time."""
     v = F.col("v")
-    d = miss_log.withColumn("v", J.parse(F.col("payload"))).where(J.is_object(v))
+    d = J.with_parsed(miss_log, "payload", "v").where(J.is_object(v))
     rc_kind = J.kind(v, "retry_count")
     first = rc_kind.isNull() | (J.is_number_kind(rc_kind) & (F.try_variant_get(v, "$.retry_count", "double") == 0))
     d = d.select("msg_partition", "msg_offset", J.text(v, "key").alias("key"),
@@ -240,7 +240,7 @@ def outcomes_by_key(episodes: DataFrame) -> DataFrame:
 def logged_dead_letters(dlq_log: DataFrame) -> DataFrame:
     """Dead letters as logged: every message, with its fields when readable."""
     v = F.col("v")
-    d = dlq_log.withColumn("v", J.parse(F.col("payload")))
+    d = J.with_parsed(dlq_log, "payload", "v")
     obj = J.is_object(v)
     return d.select("msg_partition", "msg_offset", "published_at",
                     F.when(obj, J.text(v, "key")).alias("key"), F.when(obj, J.integer(v, "retry_count"))
@@ -287,7 +287,7 @@ def extra_responses(replies: DataFrame, episodes: DataFrame, correlated: DataFra
 
 def resend_audit(miss_log: DataFrame) -> DataFrame:
     v = F.col("v")
-    d = miss_log.withColumn("v", J.parse(F.col("payload"))).where(J.is_object(v))
+    d = J.with_parsed(miss_log, "payload", "v").where(J.is_object(v))
     rc = F.when(~J.present(v, "retry_count"), F.lit(0)).otherwise(J.integer(v, "retry_count"))
     d = d.select("published_at", J.text(v, "key").alias("key"), epoch_to_timestamp(J.number(v, "inicio"))
                  .alias("started_at"), rc.alias("rc")).where((F.length("key") > 0) & F.col("started_at").isNotNull())
@@ -300,7 +300,7 @@ def orphan_responses(response_log: DataFrame, miss_log: DataFrame) -> DataFrame:
     """Replies whose (key, start time) matches no forwarded miss."""
     r = responses(response_log).where(F.col("inicio").isNotNull())
     v = F.col("v")
-    m = miss_log.withColumn("v", J.parse(F.col("payload"))).where(J.is_object(v)).select(
+    m = J.with_parsed(miss_log, "payload", "v").where(J.is_object(v)).select(
         J.text(v, "key").alias("key"), J.number(v, "inicio").alias("inicio")) \
         .where(F.col("key").isNotNull() & F.col("inicio").isNotNull()).distinct()
     o = r.join(m, ["key", "inicio"], "left_anti")

@@ -27,8 +27,7 @@ LATENCY_BUCKETS = (("negative", None, 0.0), ("0_5", 0.0, 5.0), ("5_10", 5.0, 10.
 
 def decode_responses(log: DataFrame) -> DataFrame:
     """Response messages that are JSON objects with a non-empty text key."""
-    v = J.parse(F.col("payload"))
-    d = log.withColumn("v", v).where(J.is_object(F.col("v")))
+    d = J.with_parsed(log, "payload", "v").where(J.is_object(F.col("v")))
     d = d.withColumn("key", J.text(F.col("v"), "key")).where(F.length("key") > 0)
     return d.select("msg_partition", "msg_offset", "published_at", "key", "v",
                     J.number(F.col("v"), "inicio").alias("inicio"),
@@ -42,7 +41,7 @@ def writes(log: DataFrame) -> DataFrame:
 
 def keyed_request_log(log: DataFrame) -> DataFrame:
     """Request messages with a cache key, at their publish time."""
-    k = with_request_key(log.withColumn("v", J.parse(F.col("payload"))))
+    k = with_request_key(J.with_parsed(log, "payload", "v"))
     return k.where(F.col("key").isNotNull()).select(
         "msg_partition", "msg_offset", J.text(F.col("v"), "request_id").alias("request_id"),
         J.text(F.col("v"), "operacion").alias("op"), "key", F.col("published_at").alias("requested_at"), "v",
@@ -178,7 +177,7 @@ def ambiguous_histogram_hits(request_log: DataFrame, response_log: DataFrame, mi
         F.max(F.struct("msg_partition", "msg_offset", J.number(F.col("v"), "inicio").alias("inicio")))
          .alias("_w")).select(F.col("key").alias("s_key"), F.col("written_at").alias("s_at"),
                               F.col("_w.inicio").alias("inicio"))
-    mv = miss_log.withColumn("v", J.parse(F.col("payload"))).where(J.is_object(F.col("v")))
+    mv = J.with_parsed(miss_log, "payload", "v").where(J.is_object(F.col("v")))
     mv = mv.select("msg_partition", "msg_offset", J.text(F.col("v"), "key").alias("m_key"),
                    J.number(F.col("v"), "inicio").alias("m_inicio"), J.sub(F.col("v"), "request").alias("rq"))
     mv = mv.where(F.col("m_key").isNotNull() & F.col("m_inicio").isNotNull())
@@ -226,7 +225,7 @@ def invalid_response_results(response_log: DataFrame) -> DataFrame:
 
 def request_outcomes(request_log: DataFrame, response_log: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Every request message with its cache outcome: hit, miss or bad."""
-    k = with_request_key(request_log.withColumn("v", J.parse(F.col("payload"))))
+    k = with_request_key(J.with_parsed(request_log, "payload", "v"))
     keyed = k.where(F.col("key").isNotNull()).select(
         "msg_partition", "msg_offset", "key", F.col("published_at").alias("requested_at"), "v")
     c = classify(keyed, writes(response_log), ttl_seconds).select(

@@ -62,8 +62,8 @@ def with_metric_fields(df: DataFrame, v: str = "_v") -> DataFrame:
 def decode_metric_log(log: DataFrame) -> DataFrame:
     """Every message with the six typed fields, whole-second event time and a
     corrupt flag for payloads that are not JSON objects."""
-    d = with_metric_fields(log.select("msg_partition", "msg_offset", "published_at",
-                                      J.parse(F.col("payload")).alias("_v")))
+    d = with_metric_fields(J.with_parsed(log.select("msg_partition", "msg_offset", "published_at", "payload"),
+                                         "payload", "_v", "metric_log"))
     return d.select("msg_partition", "msg_offset", "published_at", "timestamp", "kind", "key", "retry_count",
                     "latency", "service", "event_time", "corrupt")
 

@@ -86,7 +86,7 @@ def with_request_key(df: DataFrame, v: str = "v", out: str = "key") -> DataFrame
 
 def decode_requests(log: DataFrame) -> DataFrame:
     """Every request message with its parsed payload ``v`` and bound parameters."""
-    return with_request_fields(log.withColumn("v", J.parse(F.col("payload"))), "v")
+    return with_request_fields(J.with_parsed(log, "payload", "v"), "v")
 
 
 def bind_requests(log: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def bind_requests(log: DataFrame) -> DataFrame:
 
 def keyed_requests(log: DataFrame) -> DataFrame:
     """Request messages with their cache key (null when unkeyable or unreadable)."""
-    return with_request_key(log.withColumn("v", J.parse(F.col("payload"))))
+    return with_request_key(J.with_parsed(log, "payload", "v"))
 
 
 def request_keys(log: DataFrame) -> DataFrame:
@@ -122,8 +122,7 @@ def bad_requests(log: DataFrame) -> DataFrame:
 
 def bind_misses(log: DataFrame) -> DataFrame:
     """Miss messages whose payload holds a request object, with its bound parameters."""
-    v = J.parse(F.col("payload"))
-    d = log.withColumn("v", v).withColumn("rq", J.sub(F.col("v"), "request")) \
+    d = J.with_parsed(log, "payload", "v").withColumn("rq", J.sub(F.col("v"), "request")) \
            .where(J.is_object(F.col("v")) & J.is_object(F.col("rq")))
     rc = F.when(J.present(F.col("v"), "retry_count"), J.integer(F.col("v"), "retry_count")).otherwise(F.lit(0))
     d = d.select("msg_partition", "msg_offset", "published_at", J.text(F.col("v"), "key").alias("key"),
@@ -140,14 +139,14 @@ def single_zone_params(decoded: DataFrame) -> DataFrame:
 
 
 def request_op_mix(log: DataFrame) -> DataFrame:
-    d = log.withColumn("v", J.parse(F.col("payload")))
+    d = J.with_parsed(log, "payload", "v")
     g = d.select(J.text(F.col("v"), "operacion").alias("op"), J.text(F.col("v"), "request_id").alias("rid")) \
          .groupBy("op").agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("rid").alias("distinct_requests"))
     return g.withColumn("share", F.col("messages") / total(log))
 
 
 def request_rate_per_minute(log: DataFrame) -> DataFrame:
-    d = log.withColumn("v", J.parse(F.col("payload")))
+    d = J.with_parsed(log, "payload", "v")
     return d.groupBy(F.date_trunc("minute", "published_at").alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct(J.text(F.col("v"), "request_id")).alias("distinct_requests"))
@@ -155,7 +154,8 @@ def request_rate_per_minute(log: DataFrame) -> DataFrame:
 
 def duplicate_requests(log: DataFrame) -> DataFrame:
     """Request ids delivered more than once; copies are equal when min and max payload agree."""
-    d = log.withColumn("rid", J.text(J.parse(F.col("payload")), "request_id")).where(F.col("rid").isNotNull())
+    d = J.with_parsed(log, "payload", "v").withColumn("rid", J.text(F.col("v"), "request_id")) \
+           .where(F.col("rid").isNotNull())
     g = d.groupBy(F.col("rid").alias("request_id")).agg(
         F.count(F.lit(1)).alias("copies"), F.min("published_at").alias("first_published_at"),
         F.max("published_at").alias("last_published_at"),
