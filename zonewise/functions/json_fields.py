@@ -41,9 +41,18 @@ def with_parsed(df, text: str, out: str = "v", label: str = "messages"):
     any spreading of the scan, instead of once more inside a pushed filter.
     """
     parsed = df.withColumn(out, parse(F.col(text)))
-    name = f"{label}_{next(_observations)}"
-    return parsed.observe(name, F.count(F.lit(1)).alias("messages"),
-                          F.count_if(F.col(out).isNull()).alias("unreadable"))
+    return observed(parsed, label, F.count(F.lit(1)).alias("messages"),
+                    F.count_if(F.col(out).isNull()).alias("unreadable"))
+
+
+def observed(df, label: str, *metrics: Column):
+    """``df`` with named ``observe`` metrics under a fresh name.
+
+    Besides reporting the metrics, the observation is a fence: filters above it
+    are not pushed into the projections below, so a large derived column is
+    computed once instead of being copied into every predicate that reads it.
+    """
+    return df.observe(f"{label}_{next(_observations)}", *metrics)
 
 
 def sub(v: Column, field: str) -> Column:

@@ -81,7 +81,10 @@ def with_request_key(df: DataFrame, v: str = "v", out: str = "key") -> DataFrame
     key = F.when(op == "Q5", F.concat(F.lit("dist:"), z, F.lit(":bins="), b))
     for o in ("Q1", "Q2", "Q3"):
         key = key.when(op == o, F.concat(F.lit(KEY_PREFIXES[o] + ":"), z, F.lit(":conf="), c))
-    return d.withColumn(out, F.when(J.is_object(F.col(v)), key)).drop("_kz", "_kc", "_kb")
+    d = d.withColumn(out, F.when(J.is_object(F.col(v)), key)).drop("_kz", "_kc", "_kb")
+    # Fenced: the key text is a large expression, and a filter on it pushed
+    # into this projection would compile it twice.
+    return J.observed(d, "request_keys", F.count_if(F.col(out).isNotNull()).alias("keyed"))
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
