@@ -29,6 +29,17 @@ def test_request_keys_print_like_python(spark):
                    "count:Z1:conf=True", "count:Z1:conf=None", "count: Z1:conf=1e-05"]
 
 
+def test_filters_on_the_key_do_not_copy_its_expression(spark):
+    """A filter on the printed key must test the computed column, not a second
+    copy of the printing expression (which would double the generated code)."""
+    log = topic(spark, [(0, req("Q1", confidence_min=0.5)), (1, req("Q4")), (2, "not json")])
+    df = R.key_counts(log)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line and "key#" in line]
+    assert filters and not any("regexp_replace" in f or "concat" in f for f in filters)
+    assert [(r.key, r.requests) for r in df.collect()] == [("count:Z1:conf=0.5", 1)]
+
+
 def test_bind_requests_defaults_and_errors(spark):
     log = topic(spark, [
         (0, req("Q1")), (1, req("Q1", confidence_min="0.5")), (2, req("Q1", confidence_min="abc")),
