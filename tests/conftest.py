@@ -13,7 +13,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = get_session("zonewise-tests", master="local[4]", conf={"spark.sql.shuffle.partitions": "4"})
+    s = get_session("zonewise-tests", master="local[4]",
+                    conf={"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="zonewise-ckpt-"))
@@ -21,6 +22,14 @@ def spark():
     yield s
 
 
+@pytest.fixture(autouse=True)
+def release_cache(request):
+    """Jobs persist their intermediate sides; release them between tests."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.01")

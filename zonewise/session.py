@@ -13,6 +13,9 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Plans of the request-answering jobs print to tens of MB; bound the text
+    # the driver builds for each execution and re-plan.
+    "spark.sql.maxPlanStringLength": "1000000",
 }
 
 
