@@ -59,11 +59,15 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about most_bytes of text each; a longer text stands alone."""
-    column = batch.column(text).cast(pa.large_string())
+    """The batch in runs of rows with about most_bytes of text (or of numbers in lists) each; a longer one stands alone."""
+    column = batch.column(text)
     if not len(column):
         return
-    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+        ends = column.offsets.to_numpy() * 4
+    else:
+        column = column.cast(pa.large_string())
+        ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + most_bytes, "right")) - 1)

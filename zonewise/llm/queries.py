@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import secrets
+from zonewise.llm import bpe, secrets
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,3 +29,14 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(joined(F.filter("secrets", lambda s: s.kind.isin(*common))), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of each document and the text they decode to, as digests."""
+    encoded = bpe.encode_texts(documents(spark, tables), keep=["doc_id"])
+    return bpe.decode_tokens(encoded).select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
