@@ -193,8 +193,15 @@ class Decoder:
         return "".join(self.stream(ids[i:i + step] for i in range(0, len(ids), step)))
 
 
-encoder = lru_cache(2)(Encoder)
-decoder = lru_cache(2)(Decoder)
+@lru_cache(2)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, with the words that it remembers."""
+    return Encoder(path)
+
+
+@lru_cache(2)
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
 
 
 def tokenizer_path(path: str | None, name: str = "word_bpe_49k.json") -> str:
