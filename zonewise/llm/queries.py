@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, secrets
+from zonewise.llm import bpe, language, packing, secret_scan
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,7 +22,7 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    found = secrets.find_secrets(documents(spark, tables), keep=["doc_id"])
+    found = secret_scan.find_secrets(documents(spark, tables), keep=["doc_id"])
     return found.select(
         "doc_id",
         *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in common),
@@ -40,3 +40,25 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is set apart from training: by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    pieces = packing.cut_documents(documents(spark, tables), keep=["doc_id"], with_ids=False)
+    return packing.pack_pieces(pieces.hint("rebalance", "doc_id"))  # few rows without their ids: large tasks fill sequences best
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones that are not held out."""
+    docs = documents(spark, tables)
+    samples = language.language_samples(docs.where(~held_out(4, 2)))
+    found = language.identify_languages(docs, samples, keep=["doc_id"])
+    return found.select(
+        "doc_id", held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"),
+        F.col("language_accepted").alias("accepted"),
+    )
