@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, language, packing, secret_scan
+from zonewise.llm import bpe, language, line_quality, packing, quality_rules, samples, secret_scan
+
+#: Documents with a lower quality are rejected.
+KEEP_QUALITY = 0.7
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,9 +59,30 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of each document, learned from the labelled ones that are not held out."""
     docs = documents(spark, tables)
-    samples = language.language_samples(docs.where(~held_out(4, 2)))
-    found = language.identify_languages(docs, samples, keep=["doc_id"])
+    learned = language.language_samples(docs.where(~held_out(4, 2)))
+    found = language.identify_languages(docs, learned, keep=["doc_id"])
     return found.select(
         "doc_id", held_out(4, 2).alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"),
         F.col("language_accepted").alias("accepted"),
     )
+
+
+def quality_sample(spark: SparkSession, tables: str, most_rows: int) -> DataFrame:
+    """Text and quality label of a bounded number of documents that are not held out."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out(4, 2))
+    return samples.labelled_sample(documents(spark, tables), labels, "quality", most_rows)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of each document by the states of its lines."""
+    model = line_quality.fit_quality(quality_sample(spark, tables, line_quality.TRAINING_ROWS))
+    scored = line_quality.score_quality(documents(spark, tables), model, keep=["doc_id"])
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= KEEP_QUALITY).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Word, line and symbol counts of each document, and whether the learned rules keep it."""
+    rules = quality_rules.fit_rules(quality_sample(spark, tables, quality_rules.TRAINING_ROWS))
+    judged = quality_rules.judge(documents(spark, tables).select("doc_id", "text"), rules)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *(f"stats.{c}" for c in counts), "base_failed", "kept")
