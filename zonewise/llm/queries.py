@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, language, line_quality, packing, quality_rules, samples, secret_scan
+from zonewise.llm import bpe, language, line_quality, packing, quality_rules, samples, secret_scan, toxicity
 
 #: Documents with a lower quality are rejected.
 KEEP_QUALITY = 0.7
@@ -86,3 +86,11 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     judged = quality_rules.judge(documents(spark, tables).select("doc_id", "text"), rules)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *(f"stats.{c}" for c in counts), "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of each document by its clauses, learned from the labelled ones that are not held out."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out(5, 0))
+    model = toxicity.fit_toxicity(samples.labelled_sample(documents(spark, tables), labels, "toxic", toxicity.TRAINING_ROWS))
+    scored = toxicity.score_toxicity(documents(spark, tables), model, keep=["doc_id"])
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
