@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, language, line_quality, packing, quality_rules, samples, secret_scan, toxicity
+from zonewise.llm import bpe, class_model, language, line_quality, packing, quality_rules, samples, secret_scan, toxicity
 
 #: Documents with a lower quality are rejected.
 KEEP_QUALITY = 0.7
@@ -94,3 +94,13 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity.fit_toxicity(samples.labelled_sample(documents(spark, tables), labels, "toxic", toxicity.TRAINING_ROWS))
     scored = toxicity.score_toxicity(documents(spark, tables), model, keep=["doc_id"])
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of each document by a class-based model of all documents that are not held out."""
+    docs = documents(spark, tables)
+    training = docs.where(~held_out(7, 2))
+    counts = class_model.word_counts(training).checkpoint()
+    model = class_model.fit_class_model(training, counts)
+    scored = class_model.score_texts(docs.select("doc_id", "text"), model, counts, keep=["doc_id"])
+    return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
