@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, class_model, language, line_quality, packing, quality_rules, samples, secret_scan, toxicity
+from zonewise.llm import bpe, class_model, language, line_quality, packing, quality_rules, samples, secret_scan, shingle_join, toxicity
 
 #: Documents with a lower quality are rejected.
 KEEP_QUALITY = 0.7
@@ -104,3 +104,8 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     model = class_model.fit_class_model(training, counts)
     scored = class_model.score_texts(docs.select("doc_id", "text"), model, counts, keep=["doc_id"])
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents with mostly the same five-word shingles, by component."""
+    return shingle_join.similar_documents(documents(spark, tables))
