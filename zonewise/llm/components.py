@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewise.llm.storage import saved
+
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """node and component (the smallest node that it reaches), for every node of an edge.
@@ -20,7 +22,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     def state(pairs: DataFrame):
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    now = linked(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))).checkpoint()
+    now = saved(linked(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))))
     before, after = None, state(now)
     while before != after:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,6 +30,6 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         large = linked(both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.greatest("b", "m").alias("a"), F.least("b", "m").alias("b")).union(least.select("a", F.col("m").alias("b")))
-        now = linked(small).checkpoint()
+        now = saved(linked(small))
         before, after = after, state(now)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

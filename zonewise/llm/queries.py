@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, class_model, language, line_quality, packing, quality_rules, samples, secret_scan, shingle_join, toxicity
+from zonewise.llm import bpe, class_model, language, line_quality, near_vectors, packing, quality_rules, samples, secret_scan, shingle_join, toxicity
+from zonewise.llm.storage import saved
 
 #: Documents with a lower quality are rejected.
 KEEP_QUALITY = 0.7
@@ -100,7 +101,7 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """The probability of each document by a class-based model of all documents that are not held out."""
     docs = documents(spark, tables)
     training = docs.where(~held_out(7, 2))
-    counts = class_model.word_counts(training).checkpoint()
+    counts = saved(class_model.word_counts(training))
     model = class_model.fit_class_model(training, counts)
     scored = class_model.score_texts(docs.select("doc_id", "text"), model, counts, keep=["doc_id"])
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
@@ -109,3 +110,8 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with mostly the same five-word shingles, by component."""
     return shingle_join.similar_documents(documents(spark, tables))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of one label that are almost the same, by component."""
+    return near_vectors.near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from zonewise.llm.bytetext import flat_text, mix, shingle_hashes, slices, word_hashes, words
 from zonewise.llm.components import connected_components
+from zonewise.llm.storage import saved
 
 WIDTH, PERCENT = 5, 80
 #: Shingles counted by one task, and documents in one half of a block.
@@ -166,16 +167,9 @@ def block_links(percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """key, n_shingles and component_id: the smallest key of all documents that links reach, the document's own included.
-
-    Two documents link when their sets of five-word shingles, A-Z in lower
-    case, have a Jaccard similarity of at least percent.  A null text, or one
-    without words, has an empty set and links with nothing.  Rows with the same
-    key stay apart unless their texts link.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
-    sets = set_sizes(rows, "text").checkpoint()
+def similar_rows(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """id, n, component_id and kept for every row of a table with row (a number of its own), id and text."""
+    sets = saved(set_sizes(rows, "text"))
     total = sets.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     tasks = max(8, -(-total.n // TASK_SHINGLES))
     shared = shared_shingles(rows, "text", common_shingles(rows, "text", total.docs), tasks)
@@ -184,7 +178,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # rarest first; what a set shares with nobody stands before all of these
     needed = F.ceil(F.col("n") * percent / 100)
     members = shared.groupBy("row").agg(F.sort_array(F.collect_list("token")).alias("tokens")).join(same.select("row", "n"), "row").where(F.size("tokens") >= needed)
-    members = members.withColumn("prefix", F.slice("tokens", 1, (F.size("tokens") - needed + 1).cast("int"))).checkpoint()
+    members = saved(members.withColumn("prefix", F.slice("tokens", 1, (F.size("tokens") - needed + 1).cast("int"))))
 
     groups = members.groupBy("prefix", "n").agg(F.min("row").alias("grouped"))
     posted = groups.select("grouped", "n", F.explode("prefix").alias("token"))
@@ -200,5 +194,26 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = connected_components(links)
     joined = same.join(found, F.col("row") == F.col("node"), "left").select("print", "n", "least", F.coalesce("component", "row").alias("component"))
     ids = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = joined.join(ids, "component").select("print", "n", "component_id")
-    return sets.join(known, ["print", "n"], "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    known = joined.join(ids, "component").select("print", "n", "component", "component_id")
+    return sets.join(known, ["print", "n"], "left").select(
+        "row", "id", "n", F.coalesce("component_id", "id").alias("component_id"), F.coalesce(F.col("component") == F.col("row"), F.lit(True)).alias("kept"))
+
+
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """key, n_shingles and component_id: the smallest key of all documents that links reach, the document's own included.
+
+    Two documents link when their sets of five-word shingles, A-Z in lower
+    case, have a Jaccard similarity of at least percent.  A null text, or one
+    without words, has an empty set and links with nothing.  Rows with the same
+    key stay apart unless their texts link.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+    return similar_rows(rows, percent).select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id")
+
+
+def one_of_each(docs: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """The rows of docs without those whose text is similar to that of a row that stays, directly or through others."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered.select(F.col("_row").alias("row"), F.col("_row").alias("id"), F.col(text).alias("text"))
+    gone = similar_rows(rows, percent).where(~F.col("kept")).select(F.col("row").alias("_row"))
+    return numbered.join(gone, "_row", "left_anti").drop("_row")

@@ -1,0 +1,30 @@
+"""Where jobs keep intermediate tables: a folder that all executors share."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in spark.checkpoint.dir.
+
+    If it is unset, a session on one machine gets a temporary folder; on a
+    cluster that would lose data, so there it is an error.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir is not set on this session")
+        path = tempfile.mkdtemp(prefix="checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path.rstrip("/")
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """The table, computed once and kept in the shared folder: it survives the loss of executors."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
