@@ -13,6 +13,9 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import chain
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from zonewise.llm.bpe import tokenizer_path
+from zonewise.llm.bpe import byte_symbols, tokenizer_path
 from zonewise.llm.bytetext import flat_text
 from zonewise.llm.columns import add_columns
 
@@ -31,11 +34,20 @@ REMEMBERED_WORDS = 1_000_000
 OPEN_SEQUENCES = 256
 
 
+#: Symbols that often close a word.  Tokenizers that split at white space also part them from letters and digits.
+CLOSERS = b".,!&*$%#|;:?"
+_SYMBOLS = byte_symbols()
+_ALNUM = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz")
+
+
 class WordIds(dict):
     """Ids of runs of text without ASCII white space, as the tokenizer gives them, little-endian unsigned 32-bit.
 
-    The tokenizer must treat such runs apart, as those do that split at white
-    space and drop it.  Runs not seen before are encoded many at a time.
+    The tokenizer must compose characters, ignore case, split at white space
+    and drop it, and part letters from digits and symbols before a byte-level
+    model.  Runs not seen before are looked up by their lower-case word and its
+    closing symbols.  A new word of letters alone goes straight to the model,
+    which is much faster than the steps before it; anything else takes them all.
     """
 
     def __init__(self, path: str):
@@ -43,14 +55,34 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+
+    @staticmethod
+    def parts(run: bytes) -> tuple[bytes, ...]:
+        if b"<" in run:  # perhaps a special token, which has a case
+            return (run,)
+        run = run.lower()
+        word = run.rstrip(CLOSERS)
+        return (word, run[len(word):]) if word and word[-1] in _ALNUM and len(word) < len(run) else (run,)
+
+    def ids(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return [t.id for t in self.model.tokenize(word.lower())]
+        low = word.lower()
+        if low.isalpha() and "Σ" not in word and is_normalized("NFC", word):
+            return [t.id for t in self.model.tokenize("".join(map(_SYMBOLS.__getitem__, low.encode())))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        runs = [t.split() for t in texts]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        new = [w for w in set().union(*runs) if w not in self]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[w] = np.array(e.ids, "<u4").tobytes()
+        runs = [t.split() for t in texts]
+        new = {w: self.parts(w) for w in set(chain.from_iterable(runs)) - self.keys()}
+        for w in set(chain.from_iterable(new.values())) - self.keys():
+            ids = self.ids(w.decode())
+            self[w] = pack(f"<{len(ids)}I", *ids)
+        for w, parts in new.items():
+            self[w] = b"".join(map(self.__getitem__, parts))
         return [b"".join(map(self.__getitem__, r)) for r in runs]
 
 
