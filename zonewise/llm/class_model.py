@@ -133,7 +133,7 @@ def exchange_classes(bigrams: np.ndarray, movable: int, classes: int = CLASSES,
             b = np.arange(classes)
             won = (gain(rows + after) - gain(rows)).sum(axis=1) + (gain(columns + before) - gain(columns)).sum(axis=1)
             won += gain(cross + after[b] + before[b] + own) + gain(cross) - gain(cross + after[b]) - gain(cross + before[b])
-            left, right = rows.sum(axis=1), columns.sum(axis=1)
+            left, right = rows.sum(axis=1) + before[b], columns.sum(axis=1) + after[b]  # w follows and precedes them wherever it goes
             won -= gain(left + after.sum() + own) - gain(left) + gain(right + before.sum() + own) - gain(right)
             best = int(np.argmax(won))
             best = a if won[best] <= won[a] + 1e-9 else best
