@@ -24,9 +24,22 @@ def _path(field: str) -> str:
     return "$" + "".join(f"['{p}']" for p in field.split("."))
 
 
+def allow_repeated_names(spark) -> None:
+    """Let an object repeat a member name; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; null for null or unreadable text."""
-    return F.try_parse_json(_col(text))
+    """JSON text to VARIANT; null for null or unreadable text.
+
+    The parser stops after the first value and ignores what follows.  A text is
+    one value and nothing else only if it can stand both as the element of an
+    array and as the member of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")))
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 _observations = itertools.count()
@@ -80,10 +93,6 @@ def present(v: Column, field: str) -> Column:
     return sub(v, field).isNotNull()
 
 
-def is_null_value(v: Column, field: str) -> Column:
-    return kind(v, field) == F.lit("VOID")
-
-
 def is_number_kind(k: Column) -> Column:
     return k.isin(*NUMBER_KINDS) | F.startswith(k, F.lit("DECIMAL"))
 

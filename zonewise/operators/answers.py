@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.operators import zones as Z
-from zonewise.operators.common import bounded_broadcast
+from zonewise.operators.common import held
 
 PARAM_COLS = ("op", "zone", "zone_a", "zone_b", "min_confidence", "bins")
 RESULT_COLS = ("feature_count", "avg_area", "total_area", "density", "density_a", "density_b", "winner",
@@ -39,7 +39,7 @@ KEY_COLS = ("k_op", "k_zone", "k_zone_a", "k_zone_b", "k_conf", "k_bins")
 
 def answer_params(params: DataFrame, features: DataFrame, zones: DataFrame) -> DataFrame:
     """Answers for distinct keyed parameter sets (columns k_op ... k_bins)."""
-    params = params.persist()
+    params = held(params)
     stat_params = (params.where(F.col("k_op").isin("Q1", "Q2", "Q3", "Q5"))
                          .select(F.col("k_zone").alias("zone"), F.col("k_conf").alias("min_confidence"))
                    .unionByName(params.where(F.col("k_op") == "Q4")
@@ -47,8 +47,8 @@ def answer_params(params: DataFrame, features: DataFrame, zones: DataFrame) -> D
                    .unionByName(params.where(F.col("k_op") == "Q4")
                                 .select(F.col("k_zone_b").alias("zone"), F.col("k_conf").alias("min_confidence")))
                    .distinct())
-    stats = Z.with_zone_area(Z.zone_stats(features, stat_params), zones) \
-             .withColumn("density", Z.density(F.col("feature_count"), F.col("zone_area"))).persist()
+    stats = held(Z.with_zone_area(Z.zone_stats(features, stat_params), zones)
+                 .withColumn("density", Z.density(F.col("feature_count"), F.col("zone_area"))))
     hist = Z.confidence_histogram(
         features, params.where(F.col("k_op") == "Q5").select(
             F.col("k_zone").alias("zone"), F.col("k_conf").alias("min_confidence"), F.col("k_bins").alias("bins")),
@@ -100,8 +100,7 @@ def answer_requests(bound: DataFrame, features: DataFrame, zones: DataFrame) ->
     rows = bound.withColumn("_answerable", answerable).select("*", *_param_columns())
     keys = rows.where(F.col("_answerable")).select(*KEY_COLS).distinct()
     answers = answer_params(keys, features, zones)
-    answers = bounded_broadcast(answers.select(
-        *[F.col(c).alias("ans_" + c) for c in KEY_COLS], *RESULT_COLS))
+    answers = answers.select(*[F.col(c).alias("ans_" + c) for c in KEY_COLS], *RESULT_COLS)
     cond = F.col("_answerable")
     for c in KEY_COLS:
         cond = cond & F.col(c).eqNullSafe(F.col("ans_" + c))

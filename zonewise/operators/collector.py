@@ -66,7 +66,7 @@ def accepted_event_count(posts: DataFrame) -> DataFrame:
 
 def published_event_json(posts: DataFrame) -> DataFrame:
     """Accepted bodies as the JSON text the collector publishes: absent fields
-    are added with their defaults in front, every posted field is kept as is."""
+    are added with their defaults in front, every posted field keeps its value."""
     p = _with_parsed(posts).where(J.is_nonempty_object(F.col("_v")))
     v = F.col("_v")
     ts = F.unix_micros("received_at") / F.lit(1_000_000.0)
@@ -77,6 +77,7 @@ def published_event_json(posts: DataFrame) -> DataFrame:
         F.when(~J.present(v, "latencia"), F.lit(f'"latencia": {DEFAULT_LATENCY}')),
         F.when(~J.present(v, "service"), F.lit(f'"service": "{DEFAULT_SERVICE}"')),
     ])
-    rest = F.substr(F.ltrim(F.col("body")), F.lit(2))
-    value = F.when(missing == "", F.col("body")).otherwise(F.concat(F.lit("{"), missing, F.lit(", "), rest))
+    body = F.to_json(v)  # one line, whatever white space was posted
+    rest = F.substr(body, F.lit(2))
+    value = F.when(missing == "", body).otherwise(F.concat(F.lit("{"), missing, F.lit(", "), rest))
     return p.select("received_at", value.alias("value"))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from zonewise.functions import json_fields as J
 from zonewise.functions.timefns import epoch_to_timestamp, seconds_between
-from zonewise.operators.common import total
+from zonewise.operators.common import held, total
 from zonewise.operators.lookups import decode_responses
 from zonewise.operators.scans import running_max
 
@@ -43,7 +43,8 @@ EPISODE_SCHEMA = T.StructType([
     T.StructField("closed_us", T.LongType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("retries", T.IntegerType()),
-    T.StructField("request_json", T.StringType()),
+    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
 ])
 
 
@@ -75,25 +76,25 @@ def _fold_segment(timeout_us: int, deadlines: int):
         end = pdf["next_resp_us"].iloc[0]
         end = None if pd.isna(end) else int(end)
         out = []
-        opened, request = None, None
-        for t, req in zip(pdf["t_us"].to_numpy(), pdf["request_json"].tolist()):
+        opened, opener = None, None
+        for t, *miss in zip(pdf["t_us"].to_numpy(), pdf["msg_partition"].tolist(), pdf["msg_offset"].tolist()):
             t = int(t)
             if opened is not None and opened + window_us <= t:
-                out.append((key, opened, opened + window_us, "dead_letter", deadlines, request))
+                out.append((key, opened, opened + window_us, "dead_letter", deadlines, *opener))
                 opened = None
             if opened is None:
-                opened, request = t, req
+                opened, opener = t, miss
         if opened is not None:
             if end is not None and end <= opened + window_us:
                 passed = sum(1 for i in range(1, deadlines + 1) if opened + i * timeout_us < end)
-                out.append((key, opened, end, "answered", passed, request))
+                out.append((key, opened, end, "answered", passed, *opener))
             elif opened + window_us <= as_of:
-                out.append((key, opened, opened + window_us, "dead_letter", deadlines, request))
+                out.append((key, opened, opened + window_us, "dead_letter", deadlines, *opener))
             else:
                 passed = sum(1 for i in range(1, deadlines) if opened + i * timeout_us <= as_of)
-                out.append((key, opened, None, "open", passed, request))
+                out.append((key, opened, None, "open", passed, *opener))
         return pd.DataFrame(out, columns=[f.name for f in EPISODE_SCHEMA.fields]).astype(
-            {"opened_us": "int64", "closed_us": "Int64", "retries": "int32"})
+            {"opened_us": "int64", "closed_us": "Int64", "retries": "int32", "msg_partition": "int32", "msg_offset": "int64"})
 
     return fold
 
@@ -104,27 +105,27 @@ def episode_segments(misses: DataFrame, replies: DataFrame, timeout_seconds: int
     before it), the first reply strictly after it, and the data's end."""
     timeout_us = timeout_seconds * US
     window_us = timeout_us * (max_resends + 1)
-    m = misses.select("key", F.unix_micros("t").alias("t_us"), "msg_partition", "msg_offset", "request_json",
+    m = misses.select("key", F.unix_micros("t").alias("t_us"), "msg_partition", "msg_offset",
                       F.lit(1).alias("_rank"), F.unix_micros("t").alias("_miss_t"),
                       F.lit(None).cast("long").alias("_resp_t"))
     r = replies.select("key", F.unix_micros("published_at").alias("t_us"), "msg_partition", "msg_offset",
-                       F.lit(None).cast("string").alias("request_json"), F.lit(0).alias("_rank"),
+                       F.lit(0).alias("_rank"),
                        F.lit(None).cast("long").alias("_miss_t"), F.unix_micros("published_at").alias("_resp_t"))
-    u = m.unionByName(r).persist()
+    u = held(m.unionByName(r))
     as_of = total(u, F.max("t_us"))
 
     # the previous miss strictly earlier: a gap of a full window resets the key
     u = running_max(u, "_miss_t", "t_us", "_prev_miss", keys=["key"], strict=True, bucket_us=bucket_us)
     gap = F.col("_miss_t").isNotNull() & (F.col("_prev_miss").isNull()
                                           | (F.col("_miss_t") - F.col("_prev_miss") >= F.lit(window_us)))
-    u = u.withColumn("_gap_t", F.when(gap, F.col("_miss_t"))).persist()
+    u = held(u.withColumn("_gap_t", F.when(gap, F.col("_miss_t"))))
     # latest reset at or before each row; first response strictly after it
-    u = running_max(u, ["_resp_t", "_gap_t"], "t_us", ["_last_resp", "_last_gap"], keys=["key"],
-                    tie=["_rank", "msg_partition", "msg_offset"], bucket_us=bucket_us).persist()
+    u = held(running_max(u, ["_resp_t", "_gap_t"], "t_us", ["_last_resp", "_last_gap"], keys=["key"],
+                         tie=["_rank", "msg_partition", "msg_offset"], bucket_us=bucket_us))
     u = running_max(u, "_resp_t", "t_us", "next_resp_us", keys=["key"], strict=True, reverse=True,
                     bucket_us=bucket_us)
     return u.where(F.col("_rank") == 1).select(
-        "key", "t_us", "msg_partition", "msg_offset", "request_json", "next_resp_us",
+        "key", "t_us", "msg_partition", "msg_offset", "next_resp_us",
         F.greatest("_last_resp", "_last_gap").alias("segment"), as_of.alias("as_of_us"))
 
 
@@ -145,7 +146,7 @@ def _close_single(g: DataFrame, timeout_us: int, deadlines: int) -> DataFrame:
          .alias("outcome"),
         F.when(answered, passed_before_reply).when(dead, F.lit(deadlines)).otherwise(passed_by_end)
          .cast("int").alias("retries"),
-        "request_json")
+        "msg_partition", "msg_offset")
 
 
 def build_episodes(misses: DataFrame, replies: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS,
@@ -158,18 +159,20 @@ def build_episodes(misses: DataFrame, replies: DataFrame, timeout_seconds: int =
     timeout_us = timeout_seconds * US
     deadlines = max_resends + 1
     window_us = timeout_us * deadlines
-    seg = episode_segments(misses, replies, timeout_seconds, max_resends, bucket_us).persist()
+    seg = held(episode_segments(misses, replies, timeout_seconds, max_resends, bucket_us))
     g = seg.groupBy("key", "segment").agg(
-        F.min(F.struct("t_us", "msg_partition", "msg_offset", "request_json")).alias("_first"),
+        F.min(F.struct("t_us", "msg_partition", "msg_offset")).alias("_first"),
         F.max("t_us").alias("_last"), F.max("next_resp_us").alias("next_resp_us"),
         F.max("as_of_us").alias("as_of_us"))
     g = g.select("key", "segment", F.col("_first.t_us").alias("opened_us"),
-                 F.col("_first.request_json").alias("request_json"), "_last", "next_resp_us", "as_of_us")
+                 "_first.msg_partition", "_first.msg_offset", "_last", "next_resp_us", "as_of_us")
     single = _close_single(g.where(F.col("_last") - F.col("opened_us") < F.lit(window_us)), timeout_us, deadlines)
     long_segments = g.where(F.col("_last") - F.col("opened_us") >= F.lit(window_us)).select("key", "segment")
     chained = seg.join(long_segments, ["key", "segment"], "left_semi") \
                  .groupBy("key", "segment").applyInPandas(_fold_segment(timeout_us, deadlines), EPISODE_SCHEMA)
-    ep = single.unionByName(chained)
+    # only keys and times went through the scans; the opening miss brings its request along now
+    opening = misses.select("msg_partition", "msg_offset", "request_json").dropDuplicates(["msg_partition", "msg_offset"])
+    ep = single.unionByName(chained).join(opening, ["msg_partition", "msg_offset"], "left")
     return ep.select("key", F.timestamp_micros("opened_us").alias("opened_at"),
                      F.timestamp_micros("closed_us").alias("closed_at"), "outcome", "retries", "request_json")
 

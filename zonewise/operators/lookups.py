@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
-from zonewise.functions.timefns import add_seconds, epoch_to_timestamp, seconds_between
+from zonewise.functions.timefns import add_seconds, epoch_to_timestamp, seconds_between, utc_floor
 from zonewise.operators.common import total
 from zonewise.operators.requests import bind_threshold, with_request_key
 from zonewise.operators.scans import running_max
@@ -239,7 +239,7 @@ def request_outcomes(request_log: DataFrame, response_log: DataFrame, ttl_second
 def hourly_lookup_hit_ratio(request_log: DataFrame, response_log: DataFrame,
                             ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     o = request_outcomes(request_log, response_log, ttl_seconds)
-    g = o.groupBy(F.date_trunc("hour", "requested_at").alias("hour")).agg(
+    g = o.groupBy(utc_floor(F.col("requested_at"), 3600).alias("hour")).agg(
         F.count_if(F.col("outcome") == "hit").alias("hits"), F.count_if(F.col("outcome") == "miss").alias("misses"),
         F.count_if(F.col("outcome") == "bad").alias("bad"))
     return g.withColumn("hit_ratio", F.coalesce(

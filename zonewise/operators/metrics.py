@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
-from zonewise.functions.timefns import event_time
+from zonewise.functions.timefns import event_time, utc_date, utc_floor
 from zonewise.operators.scans import running_max
 
 # Event kinds that have a counter (and a 0/1 flag) in the window measures.
@@ -163,7 +163,7 @@ def late_events(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) ->
 
 def hourly_kind_counts(events: DataFrame) -> DataFrame:
     e = events.where(F.col("event_time").isNotNull())
-    return e.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "kind").agg(
+    return e.groupBy(utc_floor(F.col("event_time"), 3600).alias("hour"), "kind").agg(
         F.count(F.lit(1)).alias("events"))
 
 
@@ -196,7 +196,7 @@ def latency_by_operation(events: DataFrame) -> DataFrame:
 
 def approx_distinct_keys_daily(events: DataFrame, rsd: float = DISTINCT_KEYS_RSD) -> DataFrame:
     e = events.where(F.col("event_time").isNotNull())
-    return e.groupBy(F.to_date("event_time").alias("day")).agg(
+    return e.groupBy(utc_date(F.col("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("key", rsd).alias("distinct_keys"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
 from zonewise.functions.text import with_python_texts
-from zonewise.functions.timefns import epoch_to_timestamp
+from zonewise.functions.timefns import epoch_to_timestamp, utc_floor
 from zonewise.operators.common import total
 
 # Operations the cache can key, with the prefix of their keys.
@@ -150,7 +150,7 @@ def request_op_mix(log: DataFrame) -> DataFrame:
 
 def request_rate_per_minute(log: DataFrame) -> DataFrame:
     d = J.with_parsed(log, "payload", "v")
-    return d.groupBy(F.date_trunc("minute", "published_at").alias("minute")).agg(
+    return d.groupBy(utc_floor(F.col("published_at"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct(J.text(F.col("v"), "request_id")).alias("distinct_requests"))
 

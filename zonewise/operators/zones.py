@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewise.functions.text import python_float_text
-from zonewise.operators.common import bounded_broadcast, valid_confidence
+from zonewise.operators.common import bounded_broadcast, held, valid_confidence
 
 # Parameter grid of the reference zone queries.
 GRID_THRESHOLDS = (0.3, 0.5, 0.7)
@@ -97,7 +97,7 @@ def fixed_threshold_stats(features: DataFrame, thresholds: Sequence[float]) -> t
     rows = (features.where(F.col("zone").isNotNull()).select("zone", "area", "confidence")
             .withColumn("band", F.when(valid_confidence(),
                                        F.size(F.filter(arr, lambda t: t <= F.col("confidence")))).otherwise(0)))
-    agg = _band_aggregate(rows).persist()
+    agg = held(_band_aggregate(rows))
     seen = agg.select("zone").distinct()
     bands = seen.select("zone", F.posexplode(arr).alias("pos", "min_confidence")) \
                 .select("zone", (F.col("pos") + 1).alias("band"), "min_confidence")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators import lookups as L
-from zonewise.sources.tables import read_table
+from zonewise.session import checkpoint_dir
+from zonewise.sources.tables import read_table, table_path
+from zonewise.sources.topics import read_topic_stream
+from zonewise.streaming import jobs
 
 
 def _logs(spark: SparkSession, base: str):
@@ -54,3 +59,12 @@ def hourly_lookup_hit_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 def track_cache_requests(spark: SparkSession, base: str) -> DataFrame:
     return L.track_cache_requests(*_logs(spark, base))
+
+
+def stateful_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Cache lookups labelled by the streaming job, once it has read both topics to their end."""
+    folder = f"{checkpoint_dir(spark)}/lookups-{uuid4()}"
+    # as a pattern, since a stream's plain path must be a folder
+    requests, responses = (read_topic_stream(spark, name, path=table_path(base, name) + "*") for name in ("request_log", "response_log"))
+    jobs.lookup_stream(requests, responses, f"{folder}/table", f"{folder}/state", trigger={"availableNow": True}).awaitTermination()
+    return jobs.read_lookups(spark, f"{folder}/table")

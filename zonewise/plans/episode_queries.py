@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from zonewise.functions.timefns import epoch_seconds
 from zonewise.operators import episodes as E
 from zonewise.operators import lookups as L
+from zonewise.operators.common import releasing
+from zonewise.session import saved
 from zonewise.sources.tables import read_table
 
 
 def _episodes(spark: SparkSession, base: str) -> DataFrame:
-    return E.request_episodes(read_table(spark, base, "miss_log"), read_table(spark, base, "response_log"))
+    """All episodes, computed once however many parts of a job read them."""
+    with releasing():
+        return saved(E.request_episodes(read_table(spark, base, "miss_log"), read_table(spark, base, "response_log")))
 
 
 def request_episodes(spark: SparkSession, base: str) -> DataFrame:
@@ -70,12 +74,11 @@ def derived_metric_events(spark: SparkSession, base: str) -> DataFrame:
     one per lookup outcome (hit, miss, bad), one per reply, and one per
     passed deadline and dead letter."""
     request_log, response_log = read_table(spark, base, "request_log"), read_table(spark, base, "response_log")
-    miss_log = read_table(spark, base, "miss_log")
     lookups = L.request_outcomes(request_log, response_log).select(
         epoch_seconds(F.col("requested_at")).alias("timestamp"), F.col("outcome").alias("kind"), "key",
         F.lit(0).alias("retry_count"), F.lit(0.0).alias("latency"))
     replies = E.responses(response_log)
-    episodes = E.request_episodes(miss_log, response_log)
+    episodes = _episodes(spark, base)
     answered = E.correlate(replies, episodes).select(
         epoch_seconds(F.col("received_at")).alias("timestamp"), F.lit("response").alias("kind"), "key",
         "retry_count", F.col("latency_s").alias("latency"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from zonewise.functions import json_fields as J
 from zonewise.operators import answers as A
 from zonewise.operators import requests as R
+from zonewise.operators.common import releasing
+from zonewise.session import saved
 from zonewise.sources.tables import read_table
 
 HOT_KEYS = 5  # keys the warming job answers ahead of demand
@@ -49,20 +51,22 @@ def answer_request_log(spark: SparkSession, base: str) -> DataFrame:
     """One answer per readable request message, Q4 included."""
     features, zones = _zone_inputs(spark, base)
     bound = R.decode_requests(read_table(spark, base, "request_log")).where(F.col("parsed"))
-    out = A.answer_requests(bound, features, zones)
+    with releasing():
+        out = saved(A.answer_requests(bound, features, zones))
     return out.select("msg_partition", "msg_offset", "request_id", "op", *A.RESULT_COLS, "error")
 
 
 def answer_cache_misses(spark: SparkSession, base: str) -> DataFrame:
     """The responder over the whole miss topic: one response record per miss message."""
     features, zones = _zone_inputs(spark, base)
-    out = A.answer_requests(R.bind_misses(read_table(spark, base, "miss_log")), features, zones)
+    with releasing():
+        out = saved(A.answer_requests(R.bind_misses(read_table(spark, base, "miss_log")), features, zones))
     return out.select("msg_partition", "msg_offset", "key", "started_at", "retry_count", "op", *A.RESULT_COLS,
                       "error")
 
 
-KEY_PATTERN = r"^(count|area|density):(.*):conf=(.*)$"
-DIST_PATTERN = r"^dist:(.*):bins=(.*)$"
+KEY_PATTERN = r"(?s)^(count|area|density):(.*):conf=(.*)$"
+DIST_PATTERN = r"(?s)^dist:(.*):bins=(.*)$"
 PREFIX_OPS = {"count": "Q1", "area": "Q2", "density": "Q3"}
 
 
@@ -89,6 +93,7 @@ def warm_hot_keys(spark: SparkSession, base: str) -> DataFrame:
     """Answer the most requested cache keys so they can be stored ahead of demand."""
     features, zones = _zone_inputs(spark, base)
     top = R.top_keys(read_table(spark, base, "request_log"), HOT_KEYS).select("rank", "key", "requests")
-    out = A.answer_requests(key_parameters(top), features, zones)
+    with releasing():
+        out = saved(A.answer_requests(key_parameters(top), features, zones))
     return out.select("rank", "key", "requests", "feature_count", "avg_area", "total_area", "density", "bins",
                       "histogram")

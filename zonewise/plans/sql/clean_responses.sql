@@ -8,7 +8,7 @@ r AS (SELECT msg_partition, msg_offset, published_at, json_extract_string(j, '$.
       FROM p WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.key') = 'VARCHAR'
                    AND length(json_extract_string(j, '$.key')) > 0),
 c AS (SELECT msg_partition, msg_offset, key, published_at AS received_at,
-        coalesce(CASE WHEN abs(inicio) < 1e11 THEN TIMESTAMPTZ '1970-01-01 00:00:00+00'
+        coalesce(CASE WHEN abs(inicio) < 9223372036854 THEN TIMESTAMPTZ '1970-01-01 00:00:00+00'
                       + to_microseconds(CAST(round(inicio * 1000000) AS BIGINT)) END, published_at) AS started_at,
         retry_count FROM r)
 SELECT msg_partition, msg_offset, key, received_at, started_at,

@@ -15,6 +15,6 @@ d0 AS (
     NOT obj AS corrupt
   FROM q),
 d AS (SELECT msg_partition, msg_offset, published_at, timestamp, kind, key, retry_count, latency, service,
-             CASE WHEN abs(timestamp) < 1e11 THEN to_timestamp(floor(timestamp)) END AS event_time, corrupt
+             CASE WHEN abs(timestamp) < 9223372036854 THEN to_timestamp(floor(timestamp)) END AS event_time, corrupt
       FROM d0)
 SELECT * FROM d

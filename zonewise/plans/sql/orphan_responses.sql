@@ -10,6 +10,6 @@ m AS (SELECT json_extract_string(j, '$.key') AS key, CAST(json_extract(j, '$.ini
       FROM mp WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.key') = 'VARCHAR'
                     AND json_type(j, '$.inicio') IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
 SELECT msg_partition, msg_offset, key,
-       CASE WHEN abs(inicio) < 1e11 THEN TIMESTAMPTZ '1970-01-01 00:00:00+00'
+       CASE WHEN abs(inicio) < 9223372036854 THEN TIMESTAMPTZ '1970-01-01 00:00:00+00'
             + to_microseconds(CAST(round(inicio * 1000000) AS BIGINT)) END AS started_at
 FROM r WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.key = r.key AND m.inicio = r.inicio)

@@ -11,4 +11,4 @@ m AS (SELECT published_at, json_extract_string(j, '$.key') AS key,
 SELECT key, TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(CAST(round(inicio * 1000000) AS BIGINT))
          AS started_at,
        count(*) AS sends, max(rc) AS max_retry, min(published_at) AS first_sent_at, max(published_at) AS last_sent_at
-FROM m WHERE abs(inicio) < 1e11 GROUP BY 1, 2
+FROM m WHERE abs(inicio) < 9223372036854 GROUP BY 1, 2

@@ -75,10 +75,3 @@ def zone_density_ranking(spark: SparkSession, base: str) -> DataFrame:
 def validate_features(spark: SparkSession, base: str) -> DataFrame:
     features, _ = _inputs(spark, base)
     return Z.validate_features(features)
-
-
-def hot_request_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Q3 for the five listed zones at 0.5: the smallest end-to-end zone query."""
-    features, zones = _inputs(spark, base)
-    return Z.zone_density(features, Z.threshold_grid(zones.select("zone"), [0.5]), zones) \
-            .orderBy(F.col("zone"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all timestamp arithmetic, AQE for
 # runtime coalescing and skew splitting, and no web UI.
@@ -33,13 +36,25 @@ def get_session(app: str = "zonewise", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write below it.  It must be
-    set on the session (``spark.checkpoint.dir``); there is no local fallback,
-    because a machine-local folder does not survive the loss of an executor.
+    Jobs that cut lineage or keep streaming state write below it.  A session on
+    one machine that names none gets a temporary folder; on a cluster that is an
+    error, because a machine-local folder does not survive the loss of an
+    executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError("spark.checkpoint.dir is not set on this session")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir is not set on this session")
+        path = tempfile.mkdtemp(prefix="zonewise-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder, where it survives the loss of executors."""
+    path = checkpoint_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(path)
+    return df.checkpoint()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from zonewise.functions import json_fields
+
 FEATURES_SCHEMA = T.StructType([
     T.StructField("feature_id", T.LongType()),
     T.StructField("zone", T.StringType()),
@@ -52,23 +54,10 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Topic dumps often arrive as a few large files with one row group each,
-    which Parquet cannot split; the JSON decoding after the scan is the costly
-    part, so a round-robin spread pays for itself.  Scans that already have
-    enough splits are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the known tables under ``base`` with its fixed schema;
-    topic tables are spread over the cores (see ``spread``)."""
-    df = spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(base, name))
-    return spread(df) if name in TOPICS or name == "metric_posts" else df
+    """Read one of the known tables under ``base`` with its fixed schema."""
+    json_fields.allow_repeated_names(spark)
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(base, name))
 
 
 def read_features(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

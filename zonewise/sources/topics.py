@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewise.functions import json_fields
 from zonewise.sources.tables import TOPIC_SCHEMA
 
 
@@ -23,6 +24,7 @@ def read_topic(spark: SparkSession, topic: str, fmt: str = "parquet", path: str
                options: dict | None = None) -> DataFrame:
     """A whole topic as a batch table, from the earliest offset."""
     options = options or {}
+    json_fields.allow_repeated_names(spark)
     if fmt == "kafka":
         r = spark.read.format("kafka").option("subscribe", topic).option("startingOffsets", "earliest")
         return _from_kafka(r.options(**options).load())
@@ -33,6 +35,7 @@ def read_topic_stream(spark: SparkSession, topic: str, fmt: str = "parquet", pat
                       options: dict | None = None) -> DataFrame:
     """A topic as a stream from the earliest offset (Kafka), or new files in ``path``."""
     options = options or {}
+    json_fields.allow_repeated_names(spark)
     if fmt == "kafka":
         r = spark.readStream.format("kafka").option("subscribe", topic).option("startingOffsets", "earliest")
         return _from_kafka(r.options(**options).load())
@@ -48,15 +51,3 @@ def publish(df: DataFrame, value: Column, topic: str, fmt: str = "kafka", path:
            .save()
     else:
         out.write.mode("append").format("text").save(path)
-
-
-def publish_stream(df: DataFrame, value: Column, topic: str, checkpoint: str, fmt: str = "kafka",
-                   path: str | None = None, options: dict | None = None, trigger: dict | None = None):
-    """Start a streaming query that writes each row's JSON ``value`` to a topic."""
-    out = df.select(value.cast("string").alias("value")).writeStream.option("checkpointLocation", checkpoint)
-    if trigger:
-        out = out.trigger(**trigger)
-    if fmt == "kafka":
-        return out.format("kafka").option("topic", topic).option("kafka.acks", "all") \
-                  .options(**(options or {})).start()
-    return out.format("text").outputMode("append").start(path)
