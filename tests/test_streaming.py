@@ -5,8 +5,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.topics import BASE_SECONDS, at, topic
+from zonewise.operators import answers as A
 from zonewise.operators import lookups as L
 from zonewise.operators import metrics as M
+from zonewise.operators import requests as R
 from zonewise.sources.tables import TOPIC_SCHEMA
 from zonewise.streaming import jobs as S
 
@@ -82,3 +84,29 @@ def test_dead_letter_stream_appends_every_message(spark):
     rows = {r.msg_offset: r for r in spark.read.parquet(f"{root}/table").collect()}
     assert rows[0].key == "k" and rows[0].retry_count == 3 and rows[1].key is None
     assert spark.read.parquet(f"{root}/table").where(F.col("key").isNull()).count() == 1
+
+
+def test_answering_streams_equal_the_batch_job_and_release_their_tables(spark):
+    root = tempfile.mkdtemp(prefix="zw-answers-")
+    features = spark.createDataFrame([(i, z, float(i), i / 10) for z in ("Z1", "Z2") for i in range(10)],
+                                     "feature_id long, zone string, area double, confidence double")
+    zones = spark.createDataFrame([("Z1", 0.5), ("Z2", 2.0)], "zone string, zone_area double")
+    # made-up requests: every operation, a zone without features, an unreadable threshold, an unknown operation
+    asked = [{"operacion": op, "zona_id": "Z1", "zona_id_a": "Z1", "zona_id_b": "Z2", "confidence_min": 0.5, "bins": 2}
+             for op in ("Q1", "Q2", "Q3", "Q4", "Q5", "Q9")]
+    asked += [{"operacion": "Q1", "zona_id": "Z7"}, {"operacion": "Q1", "zona_id": "Z1", "confidence_min": "high"}]
+    log = topic(spark, list(enumerate(asked)))
+    for k in range(2):
+        log.where(F.col("msg_offset") % 2 == k).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
+    S.answer_requests_stream(stream, features, zones, f"{root}/answers", checkpoint=f"{root}/ckpt",
+                             trigger={"availableNow": True}).awaitTermination()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    rows = {r.msg_offset: r for r in spark.read.parquet(f"{root}/answers").collect()}
+    assert (rows[0].feature_count, rows[1].avg_area, rows[1].total_area, rows[2].density) == (5, 7.0, 35.0, 10.0)
+    assert (rows[3].density_a, rows[3].density_b, rows[3].winner) == (10.0, 2.5, "Z1")
+    assert [h.frequency for h in rows[4].histogram] == [3, 2] and rows[5].feature_count is None
+    assert rows[6].feature_count == 0 and rows[7].error is not None
+    want = A.answer_requests(R.decode_requests(log), features, zones).select("msg_offset", "op", *A.RESULT_COLS, "error")
+    assert sorted(map(str, want.collect())) == sorted(map(str, spark.read.parquet(f"{root}/answers").select(*want.columns).collect()))
