@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.llm.components import connected_components
-from zonewise.llm.storage import saved
+from zonewise.session import saved
 
 #: Vectors that pivots are picked from, pivots, those that describe a vector, and those that two must share.
 SAMPLE, PIVOTS, NEAREST, SHARED = 4_000, 128, 6, 3
@@ -60,35 +60,65 @@ def list_keys(near: np.ndarray, shared: int = SHARED) -> np.ndarray:
     return np.stack([_code(near[:, list(c)].astype(np.int64), shared) for c in combinations(range(near.shape[1]), shared)], axis=1)
 
 
-def verify_block(threshold: float, pivots: np.ndarray, shared: int):
-    """For each vector of a block that links: how many others it links to, and the smallest row in its reach.
+def verified_links(threshold: float, shared: int):
+    """For each vector of a list that links there: how many others it links to, and the smallest row in its reach.
 
-    Two vectors may meet in several lists; only the list of their first shared pivots counts them.
+    Works on rows that are sorted by list and block, all lists of a batch at
+    once: every row is compared with the next of its block, then with the one
+    after that, and so on.  Two vectors may meet in several lists; only the
+    list of their first shared pivots counts them.
     """
-    def run(table: pa.Table) -> pa.Table:
-        rows, weight, part = (table[c].to_numpy() for c in ("row", "copies", "part"))
-        x = matrix(table["vector"].combine_chunks())
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        row, weight, part, code, block = (rows[c].to_numpy() for c in ("row", "copies", "part", "list", "block"))
+        x = matrix(rows["vector"].combine_chunks())
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        near = descriptions(x, pivots)
-        close = np.triu(x @ x.T >= threshold, 1)
-        if table["low"][0].as_py() != table["high"][0].as_py():
-            close &= part[:, None] != part[None, :]
-        a, b = np.nonzero(close)
+        near = matrix(rows["near"].combine_chunks()).astype(np.int64)
+        halves = rows["low"].to_numpy() != rows["high"].to_numpy()
         need = min(shared, near.shape[1])
-        both = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
-        first = both & (np.cumsum(both, axis=1) <= need)
-        here = first.sum(axis=1) == need
-        a, b, first = a[here], b[here], first[here]
-        mine = _code(near[a][first].reshape(-1, need).astype(np.int64), need) == table["list"][0].as_py()
-        a, b = a[mine], b[mine]
-        links = np.bincount(a, weight[b], len(rows)) + np.bincount(b, weight[a], len(rows))
-        least, before = rows.copy(), None
+        found, step, left = [], 1, np.arange(len(row) - 1)
+        while len(left):
+            left = left[left + step < len(row)]
+            left = left[(block[left] == block[left + step])]
+            for at in range(0, len(left), 50_000):
+                a = left[at:at + 50_000]
+                b = a + step
+                a = a[(np.einsum("ij,ij->i", x[a], x[b]) >= threshold) & (~halves[a] | (part[a] != part[b]))]
+                b = a + step
+                both = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
+                first = both & (np.cumsum(both, axis=1) <= need)
+                here = first.sum(axis=1) == need
+                a, first = a[here], first[here]
+                found.append(np.stack([a, a + step], axis=1)[_code(near[a][first].reshape(-1, need), need) == code[a]])
+            step += 1
+        a, b = np.concatenate([np.zeros((0, 2), np.int64), *found]).T
+        count = np.bincount(a, weight[b], len(row)) + np.bincount(b, weight[a], len(row))
+        least, before = row.copy(), None
         while before is None or (before != least).any():
             before = least.copy()
             np.minimum.at(least, a, before[b])
             np.minimum.at(least, b, before[a])
-        some = links > 0
-        return pa.table({"row": rows[some], "links": links[some].astype(np.int64), "least": least[some]})
+        some = count > 0
+        return pa.RecordBatch.from_arrays([pa.array(row[some]), pa.array(count[some].astype(np.int64)), pa.array(least[some])], ["row", "links", "least"])
+
+    def whole_blocks(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        size = rows["size"].to_numpy()
+        for n in np.unique(size):
+            yield links(rows.filter(pa.array(size == n)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # of one block, which may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            block = batch["block"].to_numpy()
+            last = int(np.searchsorted(block, block[-1]))
+            if last or not waiting or waiting[0]["block"][0].as_py() != block[0]:
+                yield from whole_blocks([*waiting, batch.slice(0, last)])
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield from whole_blocks(waiting)
 
     return run
 
@@ -117,22 +147,20 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
             for n in np.unique(length).tolist():
                 part = batch.filter(pa.array(length == n))
                 x = matrix(part.column("vector"))
-                keys = list_keys(descriptions(x / np.linalg.norm(x, axis=1, keepdims=True), pivots.get(n, np.eye(1, n))))
-                out = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("within"), pa.array(np.full(len(x), n)), out], ["row", "within", "size", "lists"])
+                near = descriptions(x / np.linalg.norm(x, axis=1, keepdims=True), pivots.get(n, np.eye(1, n)))
+                both = (pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * k.shape[1]), pa.array(k.ravel().astype(np.int64))) for k in (near, list_keys(near)))
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("within"), pa.array(np.full(len(x), n)), *both], ["row", "within", "size", "near", "lists"])
 
     kind = distinct.schema["within"].dataType.simpleString()
-    posted = distinct.select("row", "within", "vector").mapInArrow(describe, f"row long, within {kind}, size long, lists array<long>").select("row", "within", "size", F.explode("lists").alias("list"))
+    posted = distinct.select("row", "within", "vector").mapInArrow(describe, f"row long, within {kind}, size long, near array<long>, lists array<long>").select("row", "within", "size", "near", F.explode("lists").alias("list"))
     where = ["within", "size", "list"]
     parts = posted.groupBy(*where).agg(F.count("*").alias("members")).where("members > 1").select(*where, F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"))
     spread = posted.join(parts, where).withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = spread.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).join(distinct.select("row", "vector", "copies"), "row")
 
-    def verify(table: pa.Table) -> pa.Table:
-        n = table["size"][0].as_py()
-        return verify_block(threshold, pivots.get(n, np.eye(1, n)), SHARED)(table)
-
-    found = saved(blocks.groupBy(*where, "low", "high").applyInArrow(verify, "row long, links long, least long"))
+    block = F.xxhash64(*where, "low", "high")
+    blocks = blocks.withColumn("block", block).repartition("block").sortWithinPartitions("block", "row").drop("within")
+    found = saved(blocks.mapInArrow(verified_links(threshold, SHARED), "row long, links long, least long"))
     counted = found.groupBy("row").agg(F.sum("links").alias("links"))
     near = connected_components(found.select(F.col("row").alias("a"), F.col("least").alias("b")))
     joined = distinct.drop("vector").join(counted, "row", "left").join(near, F.col("row") == F.col("node"), "left").withColumn("component", F.coalesce("component", "row"))
