@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from zonewise.llm.bytetext import flat_text, mix, shingle_hashes, slices, word_hashes, words
 from zonewise.llm.components import connected_components
-from zonewise.llm.storage import saved
+from zonewise.session import saved
 
 WIDTH, PERCENT = 5, 80
 #: Shingles counted by one task, and documents in one half of a block.
-TASK_SHINGLES, BLOCK = 4_000_000, 512
+TASK_SHINGLES, BLOCK = 1_000_000, 512
 #: Shingles in so large a share of a sample of so many documents count as common: they rank last and are not counted.
 COMMON_SHARE, COMMON_SAMPLE = 0.01, 5_000
 _TOKEN_BITS = 48
@@ -98,7 +98,7 @@ def shared_shingles(docs: DataFrame, text: str, common: np.ndarray, tasks: int)
     Of equal sets in one task only the first row takes part.  Common shingles
     are dealt out by row, so that none of them fills a task.
     """
-    buckets = 8 * tasks
+    buckets = 4 * tasks
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
