@@ -58,7 +58,7 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, most_bytes: int = 2 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about most_bytes of text (or of numbers in lists) each; a longer one stands alone."""
     column = batch.column(text)
     if not len(column):

@@ -29,7 +29,7 @@ from zonewise.llm.bytetext import flat_text
 from zonewise.llm.columns import add_columns
 
 #: Runs of text whose ids one worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 #: Sequences open at a time in each task.
 OPEN_SEQUENCES = 256
 
