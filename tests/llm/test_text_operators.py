@@ -117,6 +117,27 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert shingle_join.one_of_each(table(spark, texts)).count() == len(set(brute_components(sets)))
 
 
+def test_near_duplicates_do_not_depend_on_how_a_job_splits_the_files(spark, tmp_path, monkeypatch):
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(20 + i // 2)) for i in range(24)]
+    table(spark, texts).repartitionByRange(4, "doc_id").write.parquet(str(tmp_path / "docs"))
+    docs, common, split = spark.read.parquet(str(tmp_path / "docs")), shingle_join.common_shingles, "spark.sql.files.minPartitionNum"
+
+    def fewer_cores(*args):
+        spark.conf.set(split, "1")
+        return common(*args)
+
+    monkeypatch.setattr(shingle_join, "common_shingles", fewer_cores)
+    try:
+        spark.conf.set(split, "4")
+        found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+        spark.conf.set(split, "4")
+        left = sorted(r.doc_id // 2 for r in shingle_join.one_of_each(docs).collect())
+    finally:
+        spark.conf.unset(split)
+    assert found == {i: i - i % 2 for i in range(24)}
+    assert left == [*range(12)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -15,6 +15,7 @@ only the shingles that several documents have.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from zonewise.llm.bytetext import flat_text, mix, shingle_hashes, slices, word_hashes, words
 from zonewise.llm.components import connected_components
-from zonewise.session import saved
+from zonewise.session import saved, written
 
 WIDTH, PERCENT = 5, 80
 #: Shingles counted by one task, and documents in one half of a block.
@@ -71,6 +72,13 @@ def _short(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
                 yield part.slice(at, 1 << 15)
 
 
+def _runs(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Stretches whose row numbers follow one another; a task may read several files."""
+    cuts = np.flatnonzero(np.diff(part.column("row").to_numpy()) != 1) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), part.num_rows], strict=True):
+        yield part.slice(a, b - a)
+
+
 def set_sizes(docs: DataFrame, text: str) -> DataFrame:
     """row, n (distinct shingles) and print of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +110,7 @@ def shared_shingles(docs: DataFrame, text: str, common: np.ndarray, tasks: int)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for part in _short(batches, text):
+        for part in chain.from_iterable(map(_runs, _short(batches, text))):
             tokens, ends = shingle_sets(part.column(text))
             fresh = np.array([p not in seen and not seen.add(p) for p in set_prints(tokens, ends).tolist()], bool)
             owner = np.repeat(np.arange(part.num_rows), np.diff(ends))
@@ -168,7 +176,10 @@ def block_links(percent: int):
 
 
 def similar_rows(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """id, n, component_id and kept for every row of a table with row (a number of its own), id and text."""
+    """id, n, component_id and kept for every row of a table with row (a number of its own), id and text.
+
+    Several jobs read the table, so the numbers must be stored in it, not made anew by each.
+    """
     sets = saved(set_sizes(rows, "text"))
     total = sets.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     tasks = max(8, -(-total.n // TASK_SHINGLES))
@@ -207,13 +218,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     without words, has an empty set and links with nothing.  Rows with the same
     key stay apart unless their texts link.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), F.col(text).alias("text")))
     return similar_rows(rows, percent).select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id")
 
 
 def one_of_each(docs: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of docs without those whose text is similar to that of a row that stays, directly or through others."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()))
     rows = numbered.select(F.col("_row").alias("row"), F.col("_row").alias("id"), F.col(text).alias("text"))
     gone = similar_rows(rows, percent).where(~F.col("kept")).select(F.col("row").alias("_row"))
     return numbered.join(gone, "_row", "left_anti").drop("_row")
