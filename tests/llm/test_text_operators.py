@@ -82,6 +82,19 @@ def test_secrets_equal_a_scan_of_every_text(spark):
     assert secret_scan.redact("a KEY b", [("x", 2, 5)]) == "a [x] b"
 
 
+def test_redaction_leaves_nothing_of_a_private_key(spark):
+    # keys made up for the test
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIMadeUp/" + c * 54 for c in "aB+"] + ["Qx9=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00112233", ""]
+    bodies = [gap.join([begin, *head, *lines]) + last for gap in ("\n", "\r\n", "\\n", "\n    ") for head in ([], headers) for last in (gap + end, "")]
+    texts = [f"before {body}\nAfter it." for body in [*bodies, " ".join([begin, *lines]), "\n".join([begin, *lines[:2], "cutOff"]), begin]]
+    left = {r.text for r in secret_scan.redact_secrets(table(spark, texts)).collect()}
+    assert left == {"before [private_key]\nAfter it."}
+    two = f"{begin} opens a key.\n" + "\n".join([begin, *lines, end, "and", begin, *lines, end])
+    assert secret_scan.redact(two, secret_scan.scanner()(pa.array([two]))[0]) == "[private_key] opens a key.\n[private_key]\nand\n[private_key]"
+
+
 def test_every_match_meets_its_trigram_query():
     query = secret_scan.trigram_query("(cat|dog)s?[0-9]+fish")
     assert query == ("and", (("or", (b"cat", ("and", (b"cat", b"ats")), b"dog", ("and", (b"dog", b"ogs")))), ("and", (b"fis", b"ish"))))

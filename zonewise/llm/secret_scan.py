@@ -41,11 +41,21 @@ class Rule:
     flags: int = re.ASCII
 
 
+#: Between the lines of a key: white space, also escaped, and what quotes or indents lines.
+_GAP = r"""(?:[\s"',>|#*]|\\+[nrt])"""
+#: A whole private key: up to its last line or, where that is missing, headers, long runs of base64 and a short one that ends its line.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----))*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_GAP}*+(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{_GAP}++[A-Za-z0-9+/]{{16,}}+=*+)++"
+    rf"(?:{_GAP}++[A-Za-z0-9+/]++(?:=++|(?=[\x20\t\r]*+(?:[\n\\\"']|\Z))))?"
+    r")?")
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8, re.ASCII | re.IGNORECASE),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
