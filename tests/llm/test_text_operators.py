@@ -256,6 +256,23 @@ def test_word_counts_and_base_probability_are_exact(spark):
         assert r.score < 0
 
 
+def test_words_beyond_the_clustered_ones_learn_classes(spark, monkeypatch):
+    chance = random.Random(5)
+    first, second = ([f"{c}{i}" for i in range(30)] for c in "xy")
+    texts = [" ".join(chance.choices(w, range(40, 10, -1))[0] for _ in range(10) for w in (first, second)) for _ in range(120)]
+    docs, rare = table(spark, texts), range(20, 30)
+    asked = table(spark, [" ".join(w[i] for i in rare for w in (first, second)), " ".join(w[i] for w in (first, second) for i in rare), "x29 unseen y29 new, x1"])
+    monkeypatch.setattr(class_model, "CLUSTERED", 12)
+    scores = []
+    for frequent in (1_000, 20):  # with and without the rare words in every task
+        monkeypatch.setattr(class_model, "FREQUENT", frequent)
+        counts = class_model.word_counts(docs)
+        model = class_model.fit_class_model(docs, counts)
+        scores.append([r.score for r in class_model.score_texts(asked, model, counts, keep=["doc_id"]).orderBy("doc_id").collect()])
+    assert np.allclose(*scores)
+    assert scores[0][0] > scores[0][1] + 3
+
+
 def test_no_single_move_makes_the_classes_likelier():
     bigrams = np.random.default_rng(9).integers(0, 60, (14, 14)) ** 2.0
 
