@@ -223,6 +223,15 @@ def test_languages_by_their_letters():
     assert [one(t)[0] for t in ("THE OTHER RIVER with the water!", "das wasser und der fluss, 1234 dingen", "123 !!", None)] == ["en", "de", "und", "und"]
 
 
+def test_the_margin_of_a_language_does_not_shrink_with_the_text():
+    chance = random.Random(7)
+    words = {k: ["".join(chance.choices(letters, k=7)) for _ in range(600)] for k, letters in (("one", "abcdefghijklm"), ("two", "nopqrstuvwxyz"))}
+    one = language.classify({k: " ".join(w) for k, w in words.items()})
+    short, long = (one(" ".join(chance.choices(words["one"], k=n))) for n in (500, 100_000))
+    assert short[0] == long[0] == "one"
+    assert long[1] > 0.8 * short[1] > language.MARGIN
+
+
 def test_clauses_weigh_insults_by_what_is_said():
     # insults made up for the test
     grammar = toxicity.Grammar(toxicity.Terms({}))

@@ -27,6 +27,8 @@ DICTIONARY_CHARS = 30_000
 SETTINGS = zstandard.ZstdCompressionParameters.from_level(9, min_match=3, write_content_size=0)
 #: A text is accepted if the second-best language needs so many more bytes, as a share of the best.
 MARGIN = 0.01
+#: Bytes compressed at a time.  A dictionary saves a bounded number of bytes, so each block of a long text needs it anew.
+BLOCK_BYTES = 4_000
 
 
 def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", most_chars: int = DICTIONARY_CHARS) -> dict[str, str]:
@@ -66,7 +68,8 @@ def classify(samples: dict[str, str]):
         coded = letters(text).encode() if text and known else b""
         if not coded:
             return UNKNOWN, 0.0, 0.0
-        sizes = sorted((len(c.compress(coded)), i) for i, (_, c) in enumerate(known))
+        blocks = [coded[at:at + BLOCK_BYTES] for at in range(0, len(coded), BLOCK_BYTES)]
+        sizes = sorted((sum(len(c.compress(b)) for b in blocks), i) for i, (_, c) in enumerate(known))
         margin = (sizes[1][0] - sizes[0][0]) / sizes[0][0] if len(sizes) > 1 else 1.0
         return known[sizes[0][1]][0], margin, 1 / (1 + (len(sizes) - 1) * math.exp(-40 * margin))
 
