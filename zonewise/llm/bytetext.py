@@ -113,3 +113,10 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         total = (total ^ hashes[k:k + n]) * np.uint64(0x9FB21C651E98DF25)
         total ^= total >> np.uint64(29)
     return mix(total)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of word hashes, from its start to before its end; runs may be of any length and overlap."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _power(_INVERSE, len(hashes) + 1)[starts] + (ends - starts).astype(np.uint64))

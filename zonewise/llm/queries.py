@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewise.llm import bpe, class_model, language, line_quality, near_vectors, packing, quality_rules, samples, secret_scan, shingle_join, toxicity
-from zonewise.session import saved
+from zonewise.llm import bpe, class_model, language, line_quality, near_vectors, packing, quality_rules, repeated_passages, samples, secret_scan, shingle_join, token_alignment, toxicity
+from zonewise.session import saved, written
 
 #: Documents with a lower quality are rejected.
 KEEP_QUALITY = 0.7
@@ -115,3 +115,19 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Embeddings of one label that are almost the same, by component."""
     return near_vectors.near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the passages of 35 words or more that also occur elsewhere, as a digest."""
+    found = repeated_passages.without_repeats(documents(spark, tables).select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in each document, and how usual these links are in all."""
+    found = token_alignment.align_tokens(documents(spark, tables), keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    known = written(found.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")))
+    scored = token_alignment.score_links(known, token_alignment.link_counts(known), keep=["doc_id", "n_a", "n_b", "links", "groups_sha256"])
+    linked = F.size("links").cast("long")  # a shared end closes a group and links its last tokens
+    return scored.select("doc_id", "n_a", "n_b", linked.alias("n_groups"), linked.alias("n_links"), "n_best", "count_sum", "groups_sha256")
