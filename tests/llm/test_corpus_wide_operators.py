@@ -133,7 +133,7 @@ def test_alignment_equals_a_walk_over_both_token_streams(spark):
     for r, groups, pairs in zip(scored, want, links, strict=True):
         assert r.groups == ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
         assert (r.n_a, r.n_b) == (sum(len(x) for x, _ in groups), sum(len(y) for _, y in groups))
-        assert [tuple(p) for p in r.links] == pairs
+        assert [*zip(r.linked_a, r.linked_b, strict=True)] == pairs
         assert (r.n_best, r.count_sum) == (sum(times[p] == best[p[1]] for p in pairs), sum(times[p] for p in pairs))
 
 

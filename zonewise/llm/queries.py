@@ -127,7 +127,7 @@ def token_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Where the tokens of two tokenizers end together in each document, and how usual these links are in all."""
     found = token_alignment.align_tokens(documents(spark, tables), keep=["doc_id"])
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    known = written(found.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")))
-    scored = token_alignment.score_links(known, token_alignment.link_counts(known), keep=["doc_id", "n_a", "n_b", "links", "groups_sha256"])
-    linked = F.size("links").cast("long")  # a shared end closes a group and links its last tokens
-    return scored.select("doc_id", "n_a", "n_b", linked.alias("n_groups"), linked.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    known = written(found.select("doc_id", "n_a", "n_b", "linked_a", "linked_b", F.size("linked_a").cast("long").alias("n_links"), digest.alias("groups_sha256")))
+    scored = token_alignment.score_links(known, token_alignment.link_counts(known), keep=["doc_id", "n_a", "n_b", "n_links", "groups_sha256"])
+    # a shared end closes one group and links its last tokens
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from zonewise.llm.bytetext import flat_text, run_hashes, shingle_hashes, slices, word_hashes, words
 from zonewise.llm.columns import add_columns
-from zonewise.session import written
+from zonewise.session import checkpoint_dir, written
 
 #: Words in a window and in an anchor.
 LENGTH, ANCHOR = 35, 8
@@ -126,11 +127,11 @@ def among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
     return places[np.isin(values[places], some)]
 
 
-def _anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = flat_text(column)
     starts, ends, first = words(data, offsets)
     hashes = word_hashes(data, starts, ends, lower=False)
-    return offsets, starts, ends, first, hashes, shingle_hashes(hashes, ANCHOR) & ~_COMMON
+    return first, hashes, shingle_hashes(hashes, ANCHOR) & ~_COMMON
 
 
 def common_anchors(docs: DataFrame, text: str, total: int) -> np.ndarray:
@@ -148,27 +149,42 @@ def common_anchors(docs: DataFrame, text: str, total: int) -> np.ndarray:
 def stretches(docs: DataFrame, text: str, length: int, common: np.ndarray) -> DataFrame:
     """One row for each run of windows of a document (row) with the same anchor.
 
-    print stands for the words of the stretch that the windows cover, word for
-    the number of its first word, start and size for its bytes in the text.
+    print stands for the words of the stretch that the windows cover, and place
+    for where it is: the number of its first word, times length, plus the
+    number of windows after the first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, text)):
-            offsets, starts, ends, first, hashes, anchors = _anchors(part.column(text))
+            first, hashes, anchors = _anchors(part.column(text))
             anchors[among(anchors, common)] |= _COMMON
             at = least_of_each(anchors, length - ANCHOR + 1)
             doc = np.repeat(np.arange(part.num_rows), np.diff(first))[:len(at)]
             windows = np.flatnonzero(np.arange(len(at)) + length <= first[1:][doc])
             new = np.diff(at[windows], prepend=-1) != 0
             new |= np.diff(doc[windows], prepend=-1) != 0
-            begin = windows[new]
-            end = windows[np.append(np.flatnonzero(new)[1:], len(windows)) - 1] + length if len(windows) else begin
+            begin, more = windows[new], np.diff(np.append(np.flatnonzero(new), len(windows))) - 1
             doc = doc[begin]
             yield pa.RecordBatch.from_arrays([
-                part.column("row").take(pa.array(doc)), pa.array(anchors[at[begin]].view(np.int64)), pa.array(run_hashes(hashes, begin, end).view(np.int64)),
-                pa.array((begin - first[doc]).astype(np.int32)), pa.array((starts[begin] - offsets[doc]).astype(np.int32)), pa.array((ends[end - 1] - starts[begin]).astype(np.int32)),
-            ], ["row", "anchor", "print", "word", "start", "size"])
+                part.column("row").take(pa.array(doc)), pa.array(anchors[at[begin]].view(np.int64)),
+                pa.array(run_hashes(hashes, begin, begin + length + more).view(np.int64)), pa.array((begin - first[doc]) * length + more)], ["row", "anchor", "print", "place"])
 
-    return docs.select("row", text).mapInArrow(run, "row long, anchor long, print long, word int, start int, size int")
+    return docs.select("row", text).mapInArrow(run, "row long, anchor long, print long, place long")
+
+
+def cut_out(spots: DataFrame, length: int) -> DataFrame:
+    """anchor, print, times and stretch (its words) for every element of spots, a list of places in text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            found = part.column("spots").flatten()
+            texts = []
+            for text, places in zip(part.column("text").to_pylist(), part.column("spots").to_pylist(), strict=True):
+                every = text.encode().split()
+                for spot in places:
+                    first, more = divmod(spot["place"], length)
+                    texts.append(b" ".join(every[first:first + length + more]))
+            yield pa.RecordBatch.from_arrays([*(found.field(c) for c in ("anchor", "print", "times")), pa.array(texts, pa.binary())], ["anchor", "print", "times", "stretch"])
+
+    return spots.select("text", "spots").mapInArrow(run, "anchor long, print long, times long, stretch binary")
 
 
 def repeated_spans(length: int):
@@ -197,6 +213,15 @@ def repeated_spans(length: int):
     return run
 
 
+def stored_by_row(docs: DataFrame) -> DataFrame:
+    """docs in the shared folder, dealt out by row: joins on it then leave the texts where they are."""
+    spark, name = docs.sparkSession, f"texts_{uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = docs.repartition(parts, "row").write.bucketBy(parts, "row")
+    dealt.option("compression", "zstd").option("path", f"{checkpoint_dir(spark)}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
 def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """All rows of docs with n_words, n_removed and kept_text: the words that no repeated window covers, with one blank between.
 
@@ -209,19 +234,18 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -
     if length < ANCHOR:
         raise ValueError(f"a window needs at least {ANCHOR} words")
     new = ("n_words", "n_removed", "kept_text")
-    table = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(*(F.col(c) for c in docs.columns if c not in (*new, text))).alias("others")))
+    table = stored_by_row(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(*(F.col(c) for c in docs.columns if c not in (*new, text))).alias("others")))
     spots = written(stretches(table, "text", length, common_anchors(table, "text", table.count())))
 
-    place = ("row", "start", "size")
-    distinct = spots.groupBy("anchor", "print").agg(F.count("*").alias("times"), *(F.first(c).alias(c) for c in place))
-    often = distinct.groupBy("anchor").agg(F.sum("times").alias("seen")).where("seen > 1").select("anchor")
-    asked = distinct.join(often, "anchor").groupBy("row").agg(F.collect_list(F.struct("anchor", "print", "times", "start", "size")).alias("spots"))
-    raw = F.col("text").cast("binary")
-    reference = asked.join(table.select("row", "text"), "row").select(F.inline(F.transform("spots", lambda s: F.struct(
-        s.anchor.alias("anchor"), s.print.alias("print"), s.times.alias("times"), F.substring(raw, s.start + 1, s.size).alias("stretch")))))
-    found = reference.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated_spans(length), "anchor long, print long, from int, to int")
+    often = spots.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor")
+    shared = written(spots.join(often, "anchor"))
+    distinct = shared.groupBy("anchor", "print").agg(F.count("*").alias("times"), F.first("row").alias("row"), F.first("place").alias("place"))
+    asked = distinct.groupBy("row").agg(F.collect_list(F.struct("anchor", "print", "times", "place")).alias("spots"))
+    reference = cut_out(table.join(asked, "row"), length).repartition("anchor").sortWithinPartitions("anchor")
+    found = reference.mapInArrow(repeated_spans(length), "anchor long, print long, from int, to int")
 
-    spans = spots.join(found, ["anchor", "print"]).groupBy("row").agg(F.collect_list(F.struct((F.col("word") + F.col("from")).alias("from"), (F.col("word") + F.col("to")).alias("to"))).alias("spans"))
+    word = F.floor(F.col("place") / length)
+    spans = shared.join(found, ["anchor", "print"]).groupBy("row").agg(F.collect_list(F.struct((word + F.col("from")).alias("from"), (word + F.col("to")).alias("to"))).alias("spans"))
 
     def compute():
         def kept(text: str | None, gone: list[dict] | None) -> tuple[int, int, str]:

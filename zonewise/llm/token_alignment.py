@@ -128,7 +128,7 @@ def group_names(ids: pa.Array, last: np.ndarray) -> pa.Array:
 
 
 def aligned(texts: pa.Array, a: ByteTokens, b: PieceTokens) -> list[pa.Array]:
-    """For each text: its numbers of tokens of both kinds, the links in order, and its groups as text."""
+    """For each text: its numbers of tokens of both kinds, the linked ids of both in order, and its groups as text."""
     known = texts.fill_null("").to_pylist()
     some = [k for k, t in enumerate(known) if t]
     full = [known[k] for k in some]
@@ -147,7 +147,6 @@ def aligned(texts: pa.Array, a: ByteTokens, b: PieceTokens) -> list[pa.Array]:
     shared = sides[0].join(sides[1], "end", join_type="inner", use_threads=False)
     last_a, last_b = np.sort(shared["a"].to_numpy()), np.sort(shared["b"].to_numpy())  # both grow with the end
     flat_a, flat_b = of_a.flatten(), of_b.flatten()
-    links = pa.StructArray.from_arrays([flat_a.take(pa.array(last_a)), flat_b.take(pa.array(last_b))], ["a", "b"])
     names = pc.binary_join_element_wise(group_names(flat_a, last_a), group_names(flat_b, last_b), "|")
 
     parent = pc.list_parent_indices(of_a).to_numpy()[last_a]
@@ -155,11 +154,12 @@ def aligned(texts: pa.Array, a: ByteTokens, b: PieceTokens) -> list[pa.Array]:
     counts[0, row], counts[1, row] = of_a.value_lengths().to_numpy(), of_b.value_lengths().to_numpy()
     counts[2, row] = np.bincount(parent, minlength=len(row))
     ends = pa.array(np.append(0, np.cumsum(counts[2])), pa.int32())
-    return [pa.array(counts[0]), pa.array(counts[1]), pa.ListArray.from_arrays(ends, links), pc.binary_join(pa.ListArray.from_arrays(ends, names), ";")]
+    linked = (pa.ListArray.from_arrays(ends, ids.take(pa.array(last))) for ids, last in ((flat_a, last_a), (flat_b, last_b)))
+    return [pa.array(counts[0]), pa.array(counts[1]), *linked, pc.binary_join(pa.ListArray.from_arrays(ends, names), ";")]
 
 
 def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None = None, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
-    """Add n_a, n_b (tokens), links (pairs of ids that end together, in order) and groups (like ``a1,a2|b1;a3|b2,b3``).
+    """Add n_a, n_b (tokens), linked_a, linked_b (ids that end together, in order) and groups (like ``a1,a2|b1;a3|b2,b3``).
 
     Both tokenizers see a blank and then the text.  A text that is null or
     empty, or that the tokens of either kind do not give back byte for byte,
@@ -170,7 +170,7 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
         both = tokenizers(tokenizer_path(path_a, "byte_bpe_50k.json"), tokenizer_path(path_b, "piece_bpe_32k.model"))
         return lambda part: aligned(part.column(text), *both)
 
-    return add_columns(docs, compute, "n_a long, n_b long, links array<struct<a:int,b:int>>, groups string", text=text, keep=keep)
+    return add_columns(docs, compute, "n_a long, n_b long, linked_a array<int>, linked_b array<int>, groups string", text=text, keep=keep)
 
 
 def link_counts(aligned_docs: DataFrame) -> DataFrame:
@@ -182,15 +182,15 @@ def link_counts(aligned_docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far: list[pa.Table] = []
         for batch in batches:
-            pairs = batch.column("links").flatten()
-            once = pa.table({"a": pairs.field("a"), "b": pairs.field("b"), "count": pa.array(np.ones(len(pairs), np.int64))})
+            a, b = (batch.column(c).flatten() for c in ("linked_a", "linked_b"))
+            once = pa.table({"a": a, "b": b, "count": pa.array(np.ones(len(a), np.int64))})
             so_far = [merged([*so_far, merged([once], "sum")], "sum")]
             if so_far[0].num_rows > COUNTED_LINKS:
                 yield from so_far.pop().combine_chunks().to_batches()
         for table in so_far:
             yield from table.combine_chunks().to_batches()
 
-    return aligned_docs.select("links").mapInArrow(run, "a int, b int, count long").groupBy("a", "b").agg(F.sum("count").alias("count"))
+    return aligned_docs.select("linked_a", "linked_b").mapInArrow(run, "a int, b int, count long").groupBy("a", "b").agg(F.sum("count").alias("count"))
 
 
 def score_links(aligned_docs: DataFrame, counts: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -208,10 +208,12 @@ def score_links(aligned_docs: DataFrame, counts: DataFrame, keep: Sequence[str]
 
     def compute():
         def run(part: pa.RecordBatch) -> list[pa.Array]:
-            lists = part.column("links")
-            pairs, ends = lists.flatten(), np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-            at = np.searchsorted(code, pairs.field("b").to_numpy().astype(np.int64) << 32 | pairs.field("a").to_numpy())
+            a, b = (part.column(c) for c in ("linked_a", "linked_b"))
+            ends = np.append(0, np.cumsum(a.value_lengths().to_numpy()))
+            at = np.searchsorted(code, b.flatten().to_numpy().astype(np.int64) << 32 | a.flatten().to_numpy())
             return [pa.array(np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[ends])) for x in (best, count)]
         return run
 
-    return add_columns(aligned_docs, compute, "n_best long, count_sum long", text="links", keep=keep)
+    columns = aligned_docs.columns if keep is None else keep
+    return add_columns(aligned_docs, compute, "n_best long, count_sum long", text="linked_a", keep=[*dict.fromkeys([*columns, "linked_a", "linked_b"])]).select(
+        *(c for c in columns if c not in ("n_best", "count_sum")), "n_best", "count_sum")
