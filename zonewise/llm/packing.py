@@ -11,10 +11,10 @@ the fullest closes.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import chain
-from struct import pack
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -28,8 +28,8 @@ from zonewise.llm.bpe import byte_symbols, tokenizer_path
 from zonewise.llm.bytetext import flat_text
 from zonewise.llm.columns import add_columns
 
-#: Runs of text whose ids one worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 400_000
+#: Runs of text whose ids one worker remembers.  When half of them are new, those not used since are forgotten.
+REMEMBERED_WORDS = 800_000
 #: Sequences open at a time in each task.
 OPEN_SEQUENCES = 256
 
@@ -55,35 +55,43 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-
-    @staticmethod
-    def parts(run: bytes) -> tuple[bytes, ...]:
-        if b"<" in run:  # perhaps a special token, which has a case
-            return (run,)
-        run = run.lower()
-        word = run.rstrip(CLOSERS)
-        return (word, run[len(word):]) if word and word[-1] in _ALNUM and len(word) < len(run) else (run,)
-
-    def ids(self, word: str) -> list[int]:
-        if word.isascii() and word.isalpha():
-            return [t.id for t in self.model.tokenize(word.lower())]
-        low = word.lower()
-        if low.isalpha() and "Σ" not in word and is_normalized("NFC", word):
-            return [t.id for t in self.model.tokenize("".join(map(_SYMBOLS.__getitem__, low.encode())))]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if len(self) >= REMEMBERED_WORDS:
+        self.tokenize = self.tokenizer.model.tokenize
+        self.before: dict[bytes, bytes] = {}
+
+    def fresh(self, run: bytes) -> bytes:
+        """The ids of a run that is no longer cut, in lower case unless it may hold a special token."""
+        word = run.decode()
+        if word.isalpha() and word.isascii():
+            ids = [t.id for t in self.tokenize(word)]
+        elif (low := word.lower()).isalpha() and "Σ" not in word and is_normalized("NFC", word):
+            ids = [t.id for t in self.tokenize("".join(map(_SYMBOLS.__getitem__, low.encode())))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def __missing__(self, run: bytes) -> bytes:
+        found = self.before.get(run)
+        if found is None:
+            low = run if b"<" in run else run.lower()  # special tokens have a case
+            word = low.rstrip(CLOSERS)
+            if word and len(word) < len(low) and word[-1] in _ALNUM and b"<" not in run:
+                found = self[word] + self[low[len(word):]]
+            else:
+                found = self.fresh(low) if low == run else self[low]
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.before = dict(self)
             self.clear()
-        runs = [t.split() for t in texts]
-        new = {w: self.parts(w) for w in set(chain.from_iterable(runs)) - self.keys()}
-        for w in set(chain.from_iterable(new.values())) - self.keys():
-            ids = self.ids(w.decode())
-            self[w] = pack(f"<{len(ids)}I", *ids)
-        for w, parts in new.items():
-            self[w] = b"".join(map(self.__getitem__, parts))
-        return [b"".join(map(self.__getitem__, r)) for r in runs]
+        self[run] = found
+        return found
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+@lru_cache(2)
+def word_ids(path: str) -> WordIds:
+    """One memory of words for all tasks of a worker."""
+    return WordIds(path)
 
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:array<int>>>"
@@ -97,12 +105,12 @@ def cut_documents(docs: DataFrame, path: str | None = None, text: str = "text",
     empty text is the closing id alone.  Each piece but the last has most ids.
     """
     def compute():
-        known, end = WordIds(tokenizer_path(path)), np.array([closing], "<u4").tobytes()
+        known, end = word_ids(tokenizer_path(path)), np.array([closing], "<u4").tobytes()
 
         def run(part: pa.RecordBatch) -> list[pa.Array]:
             data, offsets = flat_text(part.column(text))
             raw, step = data.tobytes(), 4 * most
-            texts = [ids + end for ids in known.encode([raw[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])]
+            texts = [known.encode(raw[a:b]) + end for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             pieces = [(n, t[at:at + step]) for t in texts for n, at in enumerate(range(0, len(t), step))]
             number = np.array([n for n, _ in pieces], np.int32)
             length = np.array([len(p) // 4 for _, p in pieces], np.int64)
