@@ -237,7 +237,8 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -
     table = stored_by_row(docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(*(F.col(c) for c in docs.columns if c not in (*new, text))).alias("others")))
     spots = written(stretches(table, "text", length, common_anchors(table, "text", table.count())))
 
-    often = spots.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor")
+    # written, so that the join below shuffles both sides afresh and Spark can split an anchor that very many documents have
+    often = written(spots.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor"))
     shared = written(spots.join(often, "anchor"))
     distinct = shared.groupBy("anchor", "print").agg(F.count("*").alias("times"), F.first("row").alias("row"), F.first("place").alias("place"))
     asked = distinct.groupBy("row").agg(F.collect_list(F.struct("anchor", "print", "times", "place")).alias("spots"))

@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.llm.bpe import byte_symbols, tokenizer_path
-from zonewise.llm.bytetext import flat_text
+from zonewise.llm.bytetext import flat_text, slices
 from zonewise.llm.columns import add_columns
 
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beside a blank, or a blank at an end of the text.
 BLANKS_TOGETHER = r" [\x09-\x0D\x{85}\pZ]|[\x09-\x0D\x{85}\pZ] |^ | $"
+#: Text aligned at once: its tokens take about 100 times as much memory.
+SLICE_BYTES = 1 << 19
 #: Different links that a task counts before it passes them on.
 COUNTED_LINKS = 1_000_000
 
@@ -168,7 +170,11 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
     """
     def compute():
         both = tokenizers(tokenizer_path(path_a, "byte_bpe_50k.json"), tokenizer_path(path_b, "piece_bpe_32k.model"))
-        return lambda part: aligned(part.column(text), *both)
+
+        def run(part: pa.RecordBatch) -> list[pa.Array]:
+            found = [aligned(p.column(text), *both) for p in slices(part, text, SLICE_BYTES)]
+            return [pa.concat_arrays(c) for c in zip(*found, strict=True)]
+        return run
 
     return add_columns(docs, compute, "n_a long, n_b long, linked_a array<int>, linked_b array<int>, groups string", text=text, keep=keep)
 
