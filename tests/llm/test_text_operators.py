@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.odd_rows import PLAIN, TEXTS, odd_rows
@@ -302,3 +303,31 @@ def test_no_single_move_makes_the_classes_likelier():
 def test_documents_keep_their_columns(spark):
     docs = odd_rows(spark)
     assert secret_scan.redact_secrets(docs).columns == docs.columns == shingle_join.one_of_each(docs).columns
+
+
+def test_copies_in_several_files_of_one_task_keep_their_links(spark, tmp_path):
+    """Spark reads larger files first, so the first copy read is not the one with the smallest number."""
+    words = [f"word{k}" for k in range(200)]
+    copy, near = " ".join(words), " ".join([*words[:-1], "other"])
+    texts = {0: [copy], 2: [copy], 10: [near]}
+    docs = None
+    for k in range(16):
+        rows = [(10 * k + i, t) for i, t in enumerate(texts.get(k, []) + [" ".join(f"{k}x{j}y{i}" for j in range(40 + 200 * (k == 2))) for i in range(3)])]
+        part = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        docs = part if docs is None else docs.union(part)
+    docs = docs.withColumn("row", F.monotonically_increasing_id()).withColumnRenamed("doc_id", "id")
+    docs.write.parquet(str(tmp_path / "docs"))
+    found = {r.id: (r.component_id, r.kept) for r in shingle_join.similar_rows(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert [found[k][0] for k in (0, 20, 100)] == [0, 0, 0]
+    assert shingle_join.one_of_each(docs.drop("row")).where(F.col("id").isin(0, 20, 100)).count() == 1
+
+
+def test_blocks_of_one_neighbourhood_hold_all_links(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 3)
+    monkeypatch.setattr(shingle_join, "LOOKED_UP", 10)
+    chance = random.Random(8)
+    base = [f"w{k}" for k in range(60)]
+    texts = [" ".join(base[:chance.randint(20, 60)] + [f"v{chance.randint(0, 3)}"]) for _ in range(40)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_components(sets)

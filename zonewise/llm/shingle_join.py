@@ -6,7 +6,8 @@ shingle among the first few of each, the prefix; and since a shingle that only
 one document has cannot be shared, most documents have no partner at all and
 leave early.  Documents with the same prefix and size form a group.  Groups
 that share a prefix shingle, directly or through others, are gathered in
-neighbourhoods; their members are then verified block by block.
+neighbourhoods.  Pairs of groups whose sizes rule out a link are dropped there,
+and the members of the others are verified block by block.
 
 What travels is small: six bytes for each shingle while rarity is counted, then
 only the shingles that several documents have.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from zonewise.llm.components import connected_components
 from zonewise.session import saved, written
 
 WIDTH, PERCENT = 5, 80
-#: Shingles counted by one task, and documents in one half of a block.
-TASK_SHINGLES, BLOCK = 1_000_000, 512
+#: Shingles counted by one task; documents, and shingles in all, in one half of a block; holders of shingles looked up at once.
+TASK_SHINGLES, BLOCK, BLOCK_SHINGLES, LOOKED_UP = 1_000_000, 512, 1_000_000, 4_000_000
 #: Shingles in so large a share of a sample of so many documents count as common: they rank last and are not counted.
 COMMON_SHARE, COMMON_SAMPLE = 0.01, 5_000
 _TOKEN_BITS = 48
@@ -103,14 +105,18 @@ def common_shingles(docs: DataFrame, text: str, total: int) -> np.ndarray:
 def shared_shingles(docs: DataFrame, text: str, common: np.ndarray, tasks: int) -> DataFrame:
     """row and token for every shingle that another document has too; rarer tokens are smaller numbers.
 
-    Of equal sets in one task only the first row takes part.  Common shingles
-    are dealt out by row, so that none of them fills a task.
+    Of equal sets in an unbroken run of rows only the first takes part, so the
+    smallest row of all with a set always does.  Common shingles are dealt out
+    by row, so that none of them fills a task.
     """
     buckets = 4 * tasks
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen, after = set(), None
         for part in chain.from_iterable(map(_runs, _short(batches, text))):
+            if part.column("row")[0].as_py() != after:  # the next of several files, which may come in any order
+                seen.clear()
+            after = part.column("row")[-1].as_py() + 1
             tokens, ends = shingle_sets(part.column(text))
             fresh = np.array([p not in seen and not seen.add(p) for p in set_prints(tokens, ends).tolist()], bool)
             owner = np.repeat(np.arange(part.num_rows), np.diff(ends))
@@ -162,8 +168,11 @@ def block_links(percent: int):
         ends = np.searchsorted(owner, np.arange(len(rows) + 1))
         root = np.arange(len(rows))
         for i in range(len(rows)):
-            spans = [holders[a:b] for a, b in zip(low[ends[i]:ends[i + 1]].tolist(), high[ends[i]:ends[i + 1]].tolist())]
-            both = np.bincount(np.concatenate(spans), minlength=len(rows)) if spans else np.zeros(len(rows))
+            both, start, end = np.zeros(len(rows), np.int64), low[ends[i]:ends[i + 1]], high[ends[i]:ends[i + 1]]
+            step = max(1, LOOKED_UP // len(rows))
+            for at in range(0, len(start), step):
+                spans = [holders[a:b] for a, b in zip(start[at:at + step].tolist(), end[at:at + step].tolist())]
+                both += np.bincount(np.concatenate(spans), minlength=len(rows))
             both[i] = n[i]  # shingles that only this set has are not in its list
             near = root[np.flatnonzero(100 * both >= percent * (n[i] + n - both))]
             root[np.isin(root, near)] = near.min()
@@ -175,6 +184,26 @@ def block_links(percent: int):
     return run
 
 
+def sized_blocks(placed: DataFrame, percent: int) -> DataFrame:
+    """block, row, n and tokens: the members of each neighbourhood in blocks that together hold every pair of groups that can link.
+
+    Sizes fall into classes that each span what percent allows, so groups whose
+    classes are neither equal nor next to each other are never paired.
+    """
+    span = max(log(100 / percent), 1e-9) * (1 + 1e-9)
+    members = placed.withColumn("class", F.floor(F.log("n") / span))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("tokens")) / BLOCK_SHINGLES)).cast("int")
+    classes = saved(members.groupBy("near", "class").agg(F.count("*").alias("members"), parts.alias("parts")))
+    near = classes.select("near", F.col("class").alias("other"), F.col("members").alias("others"), F.col("parts").alias("cuts"), F.explode(F.array(*(F.col("class") + k for k in (-1, 0, 1)))).alias("class"))
+    pairs = classes.join(near, ["near", "class"]).where("class != other or members > 1")
+    pairs = saved(pairs.groupBy("near", "class", "parts").agg(F.collect_list(F.struct("other", "cuts")).alias("others")))  # at most three
+
+    dealt = members.join(pairs, ["near", "class"]).select("near", "row", "n", "tokens", "class", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int").alias("part"), F.inline("others"))
+    dealt = dealt.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+    here, there = F.struct("class", "part"), F.struct(F.col("other").alias("class"), F.col("cut").alias("part"))
+    return dealt.select(F.xxhash64("near", F.least(here, there), F.greatest(here, there)).alias("block"), "row", "n", "tokens")
+
+
 def similar_rows(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """id, n, component_id and kept for every row of a table with row (a number of its own), id and text.
 
@@ -196,11 +225,7 @@ def similar_rows(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = posted.groupBy("token").agg(F.min("grouped").alias("first"))
     near = connected_components(posted.join(first, "token").select(F.col("grouped").alias("a"), F.col("first").alias("b")))
     placed = members.join(groups, ["prefix", "n"]).join(near, F.col("grouped") == F.col("node"), "left").select("row", "n", "tokens", F.coalesce("component", "grouped").alias("near"))
-    halves = placed.groupBy("near").agg(F.count("*").alias("members")).where("members > 1").select("near", F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
-    blocks = placed.join(halves, "near").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = blocks.select("near", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "row", "n", "tokens")
-    links = blocks.groupBy("near", "low", "high").applyInArrow(block_links(percent), "a long, b long")
+    links = sized_blocks(placed, percent).groupBy("block").applyInArrow(block_links(percent), "a long, b long")
 
     found = connected_components(links)
     joined = same.join(found, F.col("row") == F.col("node"), "left").select("print", "n", "least", F.coalesce("component", "row").alias("component"))
@@ -224,7 +249,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def one_of_each(docs: DataFrame, text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of docs without those whose text is similar to that of a row that stays, directly or through others."""
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()))
-    rows = numbered.select(F.col("_row").alias("row"), F.col("_row").alias("id"), F.col(text).alias("text"))
-    gone = similar_rows(rows, percent).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return numbered.join(gone, "_row", "left_anti").drop("_row")
+    own = max(docs.columns, key=len) + "_row"  # a name that docs doesn't have
+    numbered = written(docs.withColumn(own, F.monotonically_increasing_id()))
+    rows = numbered.select(F.col(own).alias("row"), F.col(own).alias("id"), F.col(text).alias("text"))
+    gone = similar_rows(rows, percent).where(~F.col("kept")).select(F.col("row").alias(own))
+    return numbered.join(gone, own, "left_anti").drop(own)
