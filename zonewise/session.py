@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints go with the DataFrames that need them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plans of the request-answering jobs print to tens of MB; bound the text
     # the driver builds for each execution and re-plan.
     "spark.sql.maxPlanStringLength": "1000000",
@@ -61,8 +65,28 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: For each open temporary_tables, the folders that written() has made within.
+_temporary: list[list[str]] = []
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` as a Parquet table in the shared folder: every later job reads the same rows, however it splits them."""
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4()}"
     df.write.option("compression", "zstd").parquet(path)
+    if _temporary:
+        _temporary[-1].append(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes, at its end, the tables that ``written`` has made within.  Those taken off the list stay."""
+    made: list[str] = []
+    _temporary.append(made)
+    try:
+        yield made
+    finally:
+        _temporary.remove(made)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
