@@ -11,7 +11,8 @@ from zonewise.functions import json_fields as J
 from zonewise.functions import timefns
 from zonewise.operators import collector, episodes, lookups
 from zonewise.sources.tables import TOPIC_SCHEMA
-from zonewise.streaming import jobs, outputs
+from zonewise.streaming import lookups as live
+from zonewise.streaming import outputs
 
 REQUEST = {"request_id": "r", "operacion": "Q1", "zona_id": "Z1", "confidence_min": 0.5}
 
@@ -68,16 +69,19 @@ def test_lookup_stream_equals_the_batch_table_after_a_restart(spark):
     root = tempfile.mkdtemp()
     asked = [(t, {**REQUEST, "request_id": str(t)}) for t in (200, 1, 70, 30, 95)]  # out of order
     stored = [(t, {"key": "count:Z1:conf=0.5", "resultado": {}}) for t in (90, 20, 150)]
-    logs = topic(spark, asked), topic(spark, stored)
-    for part in (0, 1):  # all requests but one come before any reply
-        for log, name, cut in zip(logs, ("asked", "stored"), (4, 0), strict=True):
-            log.where((F.col("msg_offset") >= cut) == bool(part)).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+    end = [(9000, "later")]
+    logs = topic(spark, asked + end), topic(spark, stored + end)
+    for low, high in ((0, 4), (4, 5), (5, 6)):  # all requests but one come before any reply
+        for log, name, early in zip(logs, ("asked", "stored"), (0, 4), strict=True):
+            place = F.when(F.col("payload") == "later", 5).otherwise(F.least(F.col("msg_offset") + early, F.lit(4)))
+            log.where((place >= low) & (place < high)).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
         streams = [spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{root}/{n}") for n in ("asked", "stored")]
-        jobs.lookup_stream(*streams, f"{root}/table", checkpoint=f"{root}/state", trigger={"availableNow": True}).awaitTermination()
-    got = sorted(map(tuple, jobs.read_lookups(spark, f"{root}/table").collect()))
-    assert got == sorted(map(tuple, lookups.classify_lookups(*logs).collect())) and {r[5] for r in got} == {"hit", "miss"}
-    outputs.publish_misses(jobs.read_missed(spark, f"{root}/table"), fmt="text", path=f"{root}/missed")
-    assert sorted(m["request"]["request_id"] for m in messages(spark, f"{root}/missed")) == sorted(r[2] for r in got if r[5] == "miss")
+        live.lookup_stream(*streams, f"{root}/table", f"{root}/state", lateness="1 hour", trigger={"availableNow": True}).awaitTermination()
+        if high == 5:
+            first = sorted(map(tuple, live.read_lookups(spark, f"{root}/table").collect()))
+    got = sorted(map(tuple, live.read_lookups(spark, f"{root}/table").collect()))
+    assert first == got == sorted(map(tuple, lookups.classify_lookups(*logs).collect())) and {r[5] for r in got} == {"hit", "miss"}
+    assert sorted(m["request"]["request_id"] for m in messages(spark, f"{root}/table-cache_miss")) == sorted(r[2] for r in got if r[5] == "miss")
 
 
 def test_counts_use_the_same_rule(spark):

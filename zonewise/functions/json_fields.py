@@ -33,13 +33,15 @@ def parse(text: Column | str) -> Column:
     """JSON text to VARIANT; null for null or unreadable text.
 
     The parser stops after the first value and ignores what follows.  A text is
-    one value and nothing else only if it can stand both as the element of an
-    array and as the member of an object.
+    one value and nothing else if it can stand as the only element of an array.
+    Only a text with a closing bracket could end that array early; it must also
+    be able to stand as the member of an object.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")))
-    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    whole = F.when(F.contains(_col(text), F.lit("]")), named.isNotNull()).otherwise(True)
+    return F.when(alone & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 _observations = itertools.count()

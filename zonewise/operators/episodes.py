@@ -57,7 +57,7 @@ def first_misses(miss_log: DataFrame) -> DataFrame:
     first = rc_kind.isNull() | (J.is_number_kind(rc_kind) & (F.try_variant_get(v, "$.retry_count", "double") == 0))
     d = d.select("msg_partition", "msg_offset", J.text(v, "key").alias("key"),
                  epoch_to_timestamp(J.number(v, "inicio")).alias("t"), J.json_text(v, "request").alias("request_json"),
-                 first.alias("_first"))
+                 first.alias("_first"), "published_at")
     return d.where((F.length("key") > 0) & F.col("t").isNotNull() & F.col("_first")).drop("_first")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators import lookups as L
 from zonewise.session import checkpoint_dir
-from zonewise.sources.tables import read_table, table_path
-from zonewise.sources.topics import read_topic_stream
-from zonewise.streaming import jobs
+from zonewise.sources.tables import read_table
+from zonewise.sources.topics import topic_table_stream
+from zonewise.streaming import lookups
 
 
 def _logs(spark: SparkSession, base: str):
@@ -62,9 +62,8 @@ def track_cache_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stateful_lookup_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Cache lookups labelled by the streaming job, once it has read both topics to their end."""
+    """Cache lookups labelled by the streaming job, once it has read both topics to their end; its misses are published."""
     folder = f"{checkpoint_dir(spark)}/lookups-{uuid4()}"
-    # as a pattern, since a stream's plain path must be a folder
-    requests, responses = (read_topic_stream(spark, name, path=table_path(base, name) + "*") for name in ("request_log", "response_log"))
-    jobs.lookup_stream(requests, responses, f"{folder}/table", f"{folder}/state", trigger={"availableNow": True}).awaitTermination()
-    return jobs.read_lookups(spark, f"{folder}/table")
+    topics = (topic_table_stream(spark, base, name) for name in ("request_log", "response_log"))
+    lookups.lookup_stream(*topics, f"{folder}/table", f"{folder}/state", trigger={"availableNow": True}).awaitTermination()
+    return lookups.read_lookups(spark, f"{folder}/table")

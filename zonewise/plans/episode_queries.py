@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from zonewise.functions.timefns import epoch_seconds
 from zonewise.operators import episodes as E
 from zonewise.operators import lookups as L
 from zonewise.operators.common import releasing
-from zonewise.session import saved
+from zonewise.session import checkpoint_dir, saved
 from zonewise.sources.tables import read_table
+from zonewise.sources.topics import topic_table_stream
+from zonewise.streaming import episodes as live
 
 
 def _episodes(spark: SparkSession, base: str) -> DataFrame:
@@ -23,6 +27,14 @@ def request_episodes(spark: SparkSession, base: str) -> DataFrame:
     return _episodes(spark, base)
 
 
+def stateful_episode_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Episodes from the streaming job, once it has read both topics to their end; it publishes resends and dead letters."""
+    folder = f"{checkpoint_dir(spark)}/episodes-{uuid4()}"
+    topics = (topic_table_stream(spark, base, name) for name in ("miss_log", "response_log"))
+    live.episode_stream(*topics, f"{folder}/table", f"{folder}/state", trigger={"availableNow": True}).awaitTermination()
+    return live.read_episodes(spark, f"{folder}/table")
+
+
 def timeout_metric_events(spark: SparkSession, base: str) -> DataFrame:
     return E.timeout_events(_episodes(spark, base))
 

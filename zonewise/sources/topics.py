@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields
-from zonewise.sources.tables import TOPIC_SCHEMA
+from zonewise.sources.tables import TOPIC_SCHEMA, table_path
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -42,6 +42,11 @@ def read_topic_stream(spark: SparkSession, topic: str, fmt: str = "parquet", pat
     return spark.readStream.schema(TOPIC_SCHEMA).format(fmt).options(**options).load(path)
 
 
+def topic_table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A topic table as a stream.  Its path goes in as a pattern, since a stream's plain path must be a folder."""
+    return read_topic_stream(spark, name, path=table_path(base, name) + "*")
+
+
 def publish(df: DataFrame, value: Column, topic: str, fmt: str = "kafka", path: str | None = None,
             options: dict | None = None) -> None:
     """Write each row's JSON ``value`` to a topic (batch)."""

@@ -182,47 +182,3 @@ def dead_letter_stream(topic: DataFrame, table_path: str, checkpoint: str | None
     return _start(logged_dead_letters(topic).writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", _ckpt(spark, "dead_letters", checkpoint))
                   .option("path", table_path), trigger)
-
-
-# -- lookups ------------------------------------------------------------------------------
-
-def lookup_stream(requests: DataFrame, responses: DataFrame, lookups_path: str, checkpoint: str | None = None,
-                  ttl_seconds: int = L.TTL_SECONDS, lateness: str | None = None, trigger: dict | None = None):
-    """Match each keyed request with the replies stored up to a time to live before it.
-
-    Both topics are streams, joined on the cache key with the join's own state
-    per key, so it does not matter which arrives first.  ``lateness`` bounds
-    that state: events that much older than the newest of both topics are
-    forgotten.  Without it nothing is, and the table equals the batch job's
-    however the topics are cut into batches.
-    """
-    asked = L.keyed_request_log(requests).select("msg_partition", "msg_offset", "request_id", "key", "requested_at", "payload")
-    stored = L.writes(responses).select(F.col("key").alias("w_key"), F.col("written_at"))
-    if lateness:
-        asked, stored = asked.withWatermark("requested_at", lateness), stored.withWatermark("written_at", lateness)
-    ttl = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    live = (F.col("key") == F.col("w_key")) & (F.col("written_at") <= F.col("requested_at")) \
-        & (F.col("written_at") > F.col("requested_at") - ttl)
-    found = asked.join(stored, live).drop("w_key").unionByName(asked.withColumn("written_at", F.lit(None).cast("timestamp")))
-    return _start(found.writeStream.format("parquet").outputMode("append").option("path", lookups_path)
-                  .option("checkpointLocation", _ckpt(requests.sparkSession, "lookups", checkpoint)), trigger)
-
-
-def _latest_lookups(spark: SparkSession, lookups_path: str) -> DataFrame:
-    rows = spark.read.parquet(lookups_path)
-    newest = rows.groupBy("msg_partition", "msg_offset", "request_id", "key", "requested_at").agg(
-        F.max("written_at").alias("written_at"), F.first("payload").alias("payload"))
-    return newest.withColumn("outcome", F.when(F.col("written_at").isNull(), F.lit("miss")).otherwise(F.lit("hit")))
-
-
-def read_lookups(spark: SparkSession, lookups_path: str) -> DataFrame:
-    """Every request that the stream has seen, as hit or miss by its newest live reply."""
-    return _latest_lookups(spark, lookups_path).select("msg_partition", "msg_offset", "request_id", "key", "requested_at",
-                                                       "outcome", "written_at")
-
-
-def read_missed(spark: SparkSession, lookups_path: str) -> DataFrame:
-    """The record that the cache forwards for each miss of the stream."""
-    return _latest_lookups(spark, lookups_path).where(F.col("outcome") == "miss").select(
-        "msg_partition", "msg_offset", "key", F.col("payload").alias("request_json"), F.lit(0).alias("retry_count"),
-        F.col("requested_at").alias("started_at"))
