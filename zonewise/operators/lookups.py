@@ -9,14 +9,14 @@ key is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
 from zonewise.functions.timefns import add_seconds, epoch_to_timestamp, seconds_between, utc_floor
 from zonewise.operators.common import total
 from zonewise.operators.requests import bind_threshold, with_request_key
-from zonewise.operators.scans import running_max
+from zonewise.operators.scans import numbered, running_max
 
 TTL_SECONDS = 60
 CACHE_CAPACITY = 5
@@ -131,16 +131,16 @@ def recent_keys(request_log: DataFrame, response_log: DataFrame, capacity: int =
                 ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Keys by last touch (hits and writes); the first ``capacity`` are kept.
 
-    Ranking runs over the per-key table (one row per key), not over events.
+    Ranking runs over ranges of the per-key table (one row per key), not over events.
     """
     w_ = writes(response_log)
     c = classify(keyed_request_log(request_log), w_, ttl_seconds)
     touches = c.where(F.col("outcome") == "hit").select("key", F.col("requested_at").alias("t")) \
                .unionByName(w_.select("key", F.col("written_at").alias("t")))
     last = touches.groupBy("key").agg(F.max("t").alias("last_touch"))
-    rank = F.row_number().over(Window.orderBy(F.desc("last_touch"), F.asc("key")))
-    return last.select("key", "last_touch", rank.cast("int").alias("recency_rank")) \
-               .withColumn("kept", F.col("recency_rank") <= capacity)
+    ranked = numbered(last, [F.desc("last_touch"), F.asc("key")], "recency_rank")
+    return ranked.select("key", "last_touch", F.col("recency_rank").cast("int")) \
+                 .withColumn("kept", F.col("recency_rank") <= capacity)
 
 
 def live_keys_per_minute(response_log: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:

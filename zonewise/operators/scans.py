@@ -6,16 +6,19 @@ running value sends the whole table to one task.  These helpers split the
 order into fixed-width buckets instead: rows are scanned inside their
 (key, bucket), and each bucket receives a carry from the buckets before it,
 computed on the small per-bucket aggregate.  The answer is exact; only the
-bucket aggregate (keys x buckets rows) is ever scanned as a whole.
+bucket aggregate (keys x buckets rows) is ever scanned as a whole.  A scan over
+all rows takes ranges of equal size for buckets, so a busy minute is split too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonewise.session import saved
+
 DEFAULT_BUCKET_US = 60 * 1_000_000  # one minute of event time per bucket
 
 
@@ -23,6 +26,36 @@ def _bucket(order: str, bucket_us: int):
     return F.floor(F.col(order) / F.lit(bucket_us)).cast("long")
 
 
+def ranged(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """``df`` in ranges of about equal size by ``order``, numbered in ``out``.
+
+    Kept in the shared folder, since another run could draw other borders.
+    """
+    return saved(df.repartitionByRange(*order).withColumn(out, F.spark_partition_id().cast("long")))
+
+
+def numbered(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out``: the place of each row in ``order``, from 1, which must not have ties.
+
+    Each range is sorted by itself and begins after all rows of those before it.
+    """
+    split = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    split = saved(split.withColumns({"_range": F.shiftright("_id", 33), "_place": F.col("_id").bitwiseAND((1 << 33) - 1)}))
+    sizes = split.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = sizes.select("_range", before.alias("_start"))  # one row for each range
+    return split.join(F.broadcast(starts), "_range").withColumn(out, F.col("_start") + F.col("_place") + 1).drop("_id", "_range", "_place", "_start")
+
+
+def running_sum(df: DataFrame, value: str, order: str, out: str, bucket: int = 1 << 16) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and with each row, by ``order``, a whole number without ties."""
+    d = df.withColumn("_scan_bucket", _bucket(order, bucket))
+    per_bucket = d.groupBy("_scan_bucket").agg(F.sum(value).alias("_sum"))
+    carry = per_bucket.select("_scan_bucket", F.coalesce(F.sum("_sum").over(Window.orderBy("_scan_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"))
+    inner = F.sum(value).over(Window.partitionBy("_scan_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return d.withColumn(out, inner).join(carry, "_scan_bucket").withColumn(out, F.col(out) + F.col("_carry")).drop("_scan_bucket", "_carry")
+
+
 def running_max(df: DataFrame, value, order: str, out, keys: Sequence[str] = (),
                 tie: Sequence[str] = (), strict: bool = False, bucket_us: int = DEFAULT_BUCKET_US,
                 reverse: bool = False) -> DataFrame:
@@ -40,7 +73,7 @@ def running_max(df: DataFrame, value, order: str, out, keys: Sequence[str] = (),
     keys, tie = list(keys), list(tie)
     agg_fn = F.min if reverse else F.max
     b = "_scan_bucket"
-    d = df.withColumn(b, _bucket(order, bucket_us))
+    d = df.withColumn(b, _bucket(order, bucket_us)) if keys else ranged(df, [F.col(order)], b)
 
     per_bucket = d.groupBy(*keys, b).agg(*[agg_fn(v).alias(f"_bv{i}") for i, v in enumerate(values)])
     bw = Window.partitionBy(*keys) if keys else Window.partitionBy()

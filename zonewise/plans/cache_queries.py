@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewise.operators import cache_size
 from zonewise.operators import lookups as L
 from zonewise.session import checkpoint_dir
 from zonewise.sources.tables import read_table
@@ -41,6 +42,10 @@ def recent_keys(spark: SparkSession, base: str) -> DataFrame:
     return L.recent_keys(*_logs(spark, base))
 
 
+def cache_size_curve(spark: SparkSession, base: str) -> DataFrame:
+    return cache_size.cache_size_curve(read_table(spark, base, "request_log"))
+
+
 def live_keys_per_minute(spark: SparkSession, base: str) -> DataFrame:
     return L.live_keys_per_minute(read_table(spark, base, "response_log"))
 
