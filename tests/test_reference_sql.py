@@ -7,7 +7,7 @@ import pytest
 from tests.compare import duckdb_rows, normalized, spark_rows
 from zonewise.plans.sql import reference_sql
 
-PLAN_MODULES = ["zone_queries", "request_queries", "cache_queries", "episode_queries", "metric_queries"]
+PLAN_MODULES = ["zone_queries", "request_queries", "cache_queries", "episode_queries", "metric_queries", "archive_queries"]
 
 
 def job(name):

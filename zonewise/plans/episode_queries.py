@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonewise.functions.timefns import epoch_seconds
 from zonewise.operators import episodes as E
 from zonewise.operators import lookups as L
+from zonewise.operators import traces as T
 from zonewise.operators.common import releasing
 from zonewise.session import checkpoint_dir, saved
 from zonewise.sources.tables import read_table
@@ -74,6 +75,10 @@ def resend_audit(spark: SparkSession, base: str) -> DataFrame:
     return E.resend_audit(read_table(spark, base, "miss_log"))
 
 
+def trace_requests(spark: SparkSession, base: str) -> DataFrame:
+    return T.trace_requests(*(read_table(spark, base, name) for name in ("request_log", "miss_log", "response_log", "dlq_log")))
+
+
 def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
     return E.orphan_responses(read_table(spark, base, "response_log"), read_table(spark, base, "miss_log"))
 
