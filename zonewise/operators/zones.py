@@ -52,6 +52,22 @@ def with_zone_area(df: DataFrame, zones: DataFrame, zone_col: str = "zone",
               .drop("_dim_zone", "_dim_area"))
 
 
+def sorted_cuts(points: DataFrame, point: str) -> DataFrame:
+    """Per zone: its distinct points in order (cuts), and the powers of two that a binary search in them steps by."""
+    cuts = points.groupBy("zone").agg(F.array_sort(F.collect_set(point)).alias("cuts"))
+    powers = F.sequence(F.floor(F.log2(F.size("cuts"))).cast("int"), F.lit(0), F.lit(-1))
+    return bounded_broadcast(cuts.where(F.size("cuts") > 0).withColumn("steps", F.transform(powers, lambda k: F.pow(F.lit(2.0), k).cast("int"))))
+
+
+def cuts_before(value: str, or_equal: bool = False) -> Column:
+    """How many of the row's cuts are smaller than the value (or as large), found by binary search."""
+    def further(at: Column, step: Column) -> Column:
+        cut = F.get("cuts", at + step - 1)
+        return F.when(cut <= F.col(value) if or_equal else cut < F.col(value), at + step).otherwise(at)
+
+    return F.aggregate("steps", F.lit(0), further)
+
+
 def _cumulate(bands: DataFrame, agg: DataFrame) -> DataFrame:
     """Sum per-band aggregates from the top band down: band j holds the rows
     passing threshold j but not j + 1, so the suffix sum is threshold j's total."""
@@ -77,12 +93,10 @@ def threshold_stats(features: DataFrame, params: DataFrame) -> DataFrame:
     """Per distinct (zone, min_confidence) of ``params``: matching row count, count
     and sum of non-null areas, and the least and greatest matching confidence."""
     p = params.where(F.col("zone").isNotNull() & F.col("min_confidence").isNotNull())
-    cuts = bounded_broadcast(
-        p.select("zone", "min_confidence").distinct()
-         .groupBy("zone").agg(F.array_sort(F.collect_list("min_confidence")).alias("cuts")))
+    cuts = sorted_cuts(p, "min_confidence")
     rows = (features.where(valid_confidence()).select("zone", "area", "confidence")
             .join(cuts, "zone")
-            .withColumn("band", F.size(F.filter("cuts", lambda t: t <= F.col("confidence"))))
+            .withColumn("band", cuts_before("confidence", or_equal=True))
             .where(F.col("band") > 0))
     bands = cuts.select("zone", F.posexplode("cuts").alias("pos", "min_confidence")) \
                 .select("zone", (F.col("pos") + 1).alias("band"), "min_confidence")
@@ -202,7 +216,9 @@ def confidence_histogram(features: DataFrame, params: DataFrame, stats: DataFram
     """Q5 for every distinct (zone, min_confidence, bins) in ``params``.
 
     Two passes over the features: the band pass gives each parameter's range,
-    the second counts rows per bin.  A row is binned by the number of edges
+    the second counts rows between any two neighbouring edges or thresholds of
+    the zone.  Rows of one such cell lie in the same bin of every parameter
+    set, so only cells meet the parameters, not rows.  A cell is binned by the number of edges
     strictly below it, which makes bins right-closed; empty bins stay as 0 and
     no match gives an empty list.  ``stats`` may carry the ranges (zone,
     min_confidence, lo, hi) from an earlier band pass, to skip that pass.
@@ -217,11 +233,14 @@ def confidence_histogram(features: DataFrame, params: DataFrame, stats: DataFram
     probe = bounded_broadcast(hp.where(F.col("edges").isNotNull()).select(
         F.col("zone").alias("h_zone"), F.col("min_confidence").alias("h_conf"), F.col("bins").alias("h_bins"),
         "edges"))
-    f = features.where(valid_confidence()).select("zone", "confidence")
+    points = hp.where(F.col("edges").isNotNull()).select("zone", F.explode(F.array_append("edges", F.col("min_confidence"))).alias("point"))
+    f = features.where(valid_confidence()).select("zone", "confidence").join(sorted_cuts(points, "point"), "zone")
+    cell = f.select("zone", "confidence", cuts_before("confidence").alias("below"), cuts_before("confidence", or_equal=True).alias("reached"))
+    f = cell.groupBy("zone", "below", "reached").agg(F.min("confidence").alias("confidence"), F.count("*").alias("n"))
     m = f.join(probe, (f["zone"] == probe["h_zone"]) & (f["confidence"] >= probe["h_conf"]))
-    counts = (m.select("h_zone", "h_conf", "h_bins",
+    counts = (m.select("h_zone", "h_conf", "h_bins", "n",
                        F.size(F.filter("edges", lambda e: e < F.col("confidence"))).alias("bin"))
-               .groupBy("h_zone", "h_conf", "h_bins", "bin").count()
+               .groupBy("h_zone", "h_conf", "h_bins", "bin").agg(F.sum("n").alias("count"))
                .groupBy("h_zone", "h_conf", "h_bins")
                .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("freq")))
     out = hp.join(counts, (hp["zone"].eqNullSafe(counts["h_zone"])) & (hp["min_confidence"] == counts["h_conf"])
