@@ -331,3 +331,9 @@ def test_blocks_of_one_neighbourhood_hold_all_links(spark, monkeypatch):
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
     found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(table(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == brute_components(sets)
+
+
+@pytest.mark.parametrize("end", ["", ".", "!!", '."', ", friend"])
+def test_a_threat_counts_before_any_mark(end):
+    evidence = toxicity.Grammar(toxicity.Terms({})).evidence(pa.array([f"you know that we will kill{end}", f"they did not kill{end}"]))  # made up
+    assert evidence[0, 0] > 1 and evidence[1, 0] == 0

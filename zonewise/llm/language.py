@@ -34,11 +34,11 @@ BLOCK_BYTES = 4_000
 def language_samples(docs: DataFrame, text: str = "text", lang: str = "lang", most_chars: int = DICTIONARY_CHARS) -> dict[str, str]:
     """About most_chars characters of text for each language, drawn over all rows by a hash of the text.
 
-    Each row gives its first 2,000 characters at most, so that no long text
-    makes up a dictionary.  The most common language comes first.  What reaches the driver is bounded by most_chars
+    Each row gives 2,000 characters at most, from a place chosen by the same
+    hash, so that neither a long text nor a common opening makes up a dictionary.  The most common language comes first.  What reaches the driver is bounded by most_chars
     for each language.  Rows without language or text are left out.
     """
-    part = F.substring(text, 1, 2000)
+    part = F.substring(text, (F.pmod(F.xxhash64(text), F.greatest(F.length(text) - 2000, F.lit(0)) + 1) + 1).cast("int"), F.lit(2000))
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), part.alias("part"), F.xxhash64(text).alias("h"))
     totals = {r.lang: r.n for r in known.groupBy("lang").agg(F.sum(F.length("part")).alias("n")).collect()}
     if not totals:

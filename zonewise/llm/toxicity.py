@@ -95,6 +95,7 @@ def _hashes(strings: Sequence[str]) -> np.ndarray:
 
 
 _THREATS = _hashes(THREATS.split())
+_CLOSING = np.isin(np.arange(256), [*b".,;:!?\"')]*_-#"])  # marks that may follow a word
 
 
 @dataclass
@@ -164,7 +165,10 @@ class Grammar:
         starts = starts.copy()
         starts[begins] = np.minimum(starts[begins] + 1, ends[begins] - 1)  # a term may stand behind an opening mark
         weights = self.terms.weights(data, starts, ends)
-        threat = np.isin(word_hashes(data, starts, ends), _THREATS)
+        bare = ends.copy()
+        while len(closed := np.flatnonzero(_CLOSING[data[bare - 1]] & (bare - 1 > starts))):
+            bare[closed] -= 1
+        threat = np.isin(word_hashes(data, starts, bare), _THREATS)
         hit = np.flatnonzero((weights > 0) | threat)
         text = np.searchsorted(first, hit, "right") - 1
         out = np.zeros((len(column), 4))
