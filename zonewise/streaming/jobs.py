@@ -21,7 +21,7 @@ from zonewise.operators import metrics as M
 from zonewise.operators import requests as R
 from zonewise.operators.common import held, releasing
 from zonewise.session import checkpoint_dir
-from zonewise.sources.sinks import read_upserted, write_batch
+from zonewise.sources.sinks import COMPACT_EVERY, compact, newest_rows, read_batches, read_upserted, write_batch
 from zonewise.sources.topics import publish
 
 
@@ -37,11 +37,12 @@ def _start(writer, trigger: dict | None):
 
 def window_metrics_stream(topic: DataFrame, raw_path: str, metrics_path: str, checkpoint: str | None = None,
                           lateness: str = M.LATENESS, size: str = M.WINDOW_SIZE, slide: str = M.WINDOW_SLIDE,
-                          trigger: dict | None = None):
+                          trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
     """The streaming metrics job.  Starts two queries: every decoded event is
     appended to ``raw_path``; the seventeen window measures, under a watermark
     of ``lateness``, are emitted for each changed window on every trigger and
-    upserted by window start into ``metrics_path``.  Returns both queries."""
+    upserted by window start into ``metrics_path``, which is compacted every
+    ``compact_every`` batches.  Returns both queries."""
     spark = topic.sparkSession
     root = _ckpt(spark, "window_metrics", checkpoint)
     decoded = M.decode_metric_log(topic)
@@ -52,6 +53,7 @@ def window_metrics_stream(topic: DataFrame, raw_path: str, metrics_path: str, ch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(M.finish_windows(batch), metrics_path, batch_id)
+        compact(spark, metrics_path, batch_id, newest_rows(["window_start"]), compact_every)
 
     windows = _start(agg.writeStream.outputMode("update").foreachBatch(upsert)
                      .option("checkpointLocation", f"{root}/windows"), trigger)
@@ -78,10 +80,16 @@ def running_totals_stream(topic: DataFrame, totals_path: str, checkpoint: str |
 
 # -- result store -------------------------------------------------------------------
 
+def merged_results(parts: DataFrame) -> DataFrame:
+    """Batches of the result store as one: per key the newest write and all writes counted."""
+    return parts.groupBy("key").agg(F.max("newest").alias("newest"), F.sum("writes").alias("writes"), F.max("seen_until").alias("seen_until"), F.max("batch_id").alias("batch_id"))
+
+
 def store_results_stream(topic: DataFrame, results_path: str, checkpoint: str | None = None,
-                         trigger: dict | None = None):
+                         trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
     """Merge each micro-batch of replies into the result store: per key the
-    newest write of the batch and the batch's write count."""
+    newest write of the batch and the batch's write count.  The store is
+    compacted every ``compact_every`` batches."""
     spark = topic.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -92,6 +100,7 @@ def store_results_stream(topic: DataFrame, results_path: str, checkpoint: str |
             F.count(F.lit(1)).alias("writes"))
         seen = batch.agg(F.max("published_at")).scalar()
         write_batch(part.withColumn("seen_until", seen), results_path, batch_id)
+        compact(spark, results_path, batch_id, merged_results, compact_every)
 
     return _start(topic.writeStream.foreachBatch(merge)
                   .option("checkpointLocation", _ckpt(spark, "result_store", checkpoint)), trigger)
@@ -100,8 +109,8 @@ def store_results_stream(topic: DataFrame, results_path: str, checkpoint: str |
 def read_results(spark: SparkSession, results_path: str, ttl_seconds: int = L.TTL_SECONDS) -> DataFrame:
     """The result store as of the newest reply seen: newest result per key,
     writes counted over all batches, expiry and liveness."""
-    df = spark.read.parquet(results_path)
-    g = df.groupBy("key").agg(F.max("newest").alias("newest"), F.sum("writes").alias("writes"))
+    df = read_batches(spark, results_path)
+    g = merged_results(df)
     as_of = df.agg(F.max("seen_until")).scalar()
     out = g.select("key", F.col("newest.written_at").alias("written_at"), "writes",
                    F.col("newest.result_json").alias("result_json"))
