@@ -310,5 +310,18 @@ def orphan_responses(response_log: DataFrame, miss_log: DataFrame) -> DataFrame:
     return o.select("msg_partition", "msg_offset", "key", epoch_to_timestamp(F.col("inicio")).alias("started_at"))
 
 
-def epoch(ts) -> F.Column:
-    return F.unix_micros(ts) / F.lit(float(US))
+def unanswered_dead_letters(dlq_log: DataFrame, response_log: DataFrame) -> DataFrame:
+    """Dead-lettered requests that never got a reply: one row per key and start time.
+
+    Start times agree to the microsecond.  ``inicio_json`` is the start time as
+    the earliest dead letter writes it, so that a message can repeat it unchanged.
+    """
+    v, start = F.col("v"), epoch_to_timestamp(J.number(F.col("v"), "inicio")).alias("started_at")
+    dead = J.with_parsed(dlq_log, "payload", "v").where(J.is_object(v) & J.is_object(J.sub(v, "request"))).select(
+        J.text(v, "key").alias("key"), start,
+        F.struct("published_at", "msg_partition", "msg_offset", J.json_text(v, "request").alias("request_json"), J.json_text(v, "inicio").alias("inicio_json")).alias("letter"))
+    dead = dead.where((F.length("key") > 0) & F.col("started_at").isNotNull()).groupBy("key", "started_at").agg(
+        F.min("letter").alias("first"), F.count("*").alias("dead_letters"))
+    replied = J.with_parsed(response_log, "payload", "v").where(J.is_object(v)).select(J.text(v, "key").alias("key"), start)
+    return dead.join(replied, ["key", "started_at"], "left_anti").select(
+        "key", "started_at", F.col("first.published_at").alias("dead_at"), "dead_letters", "first.request_json", "first.inicio_json")

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonewise.operators import answer_history as history
 from zonewise.operators import cache_size
 from zonewise.operators import lookups as L
 from zonewise.session import checkpoint_dir
@@ -58,6 +59,10 @@ def invalid_response_results(spark: SparkSession, base: str) -> DataFrame:
     return L.invalid_response_results(read_table(spark, base, "response_log"))
 
 
+def answer_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.answer_history(read_table(spark, base, "response_log"))
+
+
 def hourly_lookup_hit_ratio(spark: SparkSession, base: str) -> DataFrame:
     return L.hourly_lookup_hit_ratio(*_logs(spark, base))
 

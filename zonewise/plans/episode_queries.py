@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewise.functions.timefns import epoch_seconds
 from zonewise.operators import episodes as E
+from zonewise.operators import incidents
 from zonewise.operators import lookups as L
 from zonewise.operators import traces as T
 from zonewise.operators.common import releasing
@@ -16,6 +17,7 @@ from zonewise.session import checkpoint_dir, saved
 from zonewise.sources.tables import read_table
 from zonewise.sources.topics import topic_table_stream
 from zonewise.streaming import episodes as live
+from zonewise.streaming import outputs
 
 
 def _episodes(spark: SparkSession, base: str) -> DataFrame:
@@ -79,6 +81,17 @@ def trace_requests(spark: SparkSession, base: str) -> DataFrame:
     return T.trace_requests(*(read_table(spark, base, name) for name in ("request_log", "miss_log", "response_log", "dlq_log")))
 
 
+def service_incidents(spark: SparkSession, base: str) -> DataFrame:
+    return incidents.service_incidents(read_table(spark, base, "miss_log"), read_table(spark, base, "response_log"), _episodes(spark, base))
+
+
+def redrive_dead_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Dead-lettered requests without a reply; each is sent once more, as a file of messages for the miss topic in the shared folder."""
+    due = saved(E.unanswered_dead_letters(read_table(spark, base, "dlq_log"), read_table(spark, base, "response_log")))
+    outputs.publish_redriven(due, fmt="text", path=f"{checkpoint_dir(spark)}/redriven-{uuid4()}/cache_miss")
+    return due.drop("inicio_json")
+
+
 def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
     return E.orphan_responses(read_table(spark, base, "response_log"), read_table(spark, base, "miss_log"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators import collector as C
+from zonewise.operators import coverage
 from zonewise.operators import metrics as M
 from zonewise.sources.tables import read_table
 
@@ -73,6 +74,10 @@ def approx_distinct_keys_daily(spark: SparkSession, base: str) -> DataFrame:
     return M.approx_distinct_keys_daily(_events(spark, base))
 
 
+def metric_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return coverage.metric_coverage(*(read_table(spark, base, name) for name in ("request_log", "miss_log", "response_log", "dlq_log", "metric_log")))
+
+
 def collect_metric_posts(spark: SparkSession, base: str) -> DataFrame:
     return C.collect_metric_posts(read_table(spark, base, "metric_posts"))
 

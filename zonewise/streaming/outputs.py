@@ -40,6 +40,12 @@ def publish_timeouts(found: DataFrame, resend_topic: str = "cache_miss", dead_to
     publish(messages.where(last), F.col("value"), dead_topic, path=dead_path, **where)
 
 
+def publish_redriven(due: DataFrame, topic: str = "cache_miss", **where) -> None:
+    """Unanswered dead letters as first sends again, with the start time they had."""
+    value = F.to_json(F.struct("key", J.parse("request_json").alias("request"), F.lit(0).alias("retry_count"), J.parse("inicio_json").alias("inicio")))
+    publish(due, value, topic, **where)
+
+
 def publish_metric_events(events: DataFrame, topic: str = "metrics-topic", **where) -> None:
     """Derived metric events, under the names that the collector reads."""
     names = {"timestamp": "timestamp", "kind": "tipo", "key": "clave", "retry_count": "retry_count", "latency": "latencia", "service": "service"}
