@@ -2,9 +2,9 @@
 
 Frequent words belong to classes found by exchange clustering: each word moves
 to the class where the bigrams of classes become likeliest, until none moves.
-Every further word that is not too rare then joins the class that is likeliest
-by the classes before and after it.  Only the rarest words and unseen ones belong
-to one of three classes by their last character.  The probability of a word is
+Every further word that the corpus has at least twice then joins the class that
+is likeliest by the classes before and after it.  Words seen once show how unseen
+ones behave: both belong to one of three classes by their last character.  The probability of a word is
 that of its class after the class before it, times that of the word within its
 class.
 
@@ -31,8 +31,8 @@ from zonewise.session import saved
 
 #: Words that are clustered, classes for them, and words whose counts all tasks hold.
 CLUSTERED, CLASSES, FREQUENT = 1_000, 64, 100_000
-#: Further words join a class if the corpus has them so often.  Tokens of such words that one task counts.
-ENOUGH, TASK_TOKENS = 5, 2_000_000
+#: Further words join a class if the corpus has them so often; rarer ones stand for unseen words.  Tokens of such words that one task counts.
+ENOUGH, TASK_TOKENS = 2, 2_000_000
 #: The token after each text.
 END = np.uint64(1)
 #: Kinds of words without a learned class: ending in a full stop, in a comma, in anything else; then the end token.
