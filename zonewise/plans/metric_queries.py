@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewise.operators import collector as C
 from zonewise.operators import coverage
 from zonewise.operators import metrics as M
+from zonewise.session import checkpoint_dir
 from zonewise.sources.tables import read_table
+from zonewise.sources.topics import topic_table_stream
+from zonewise.streaming import alerts
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -88,3 +93,10 @@ def rejected_metric_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def accepted_event_count(spark: SparkSession, base: str) -> DataFrame:
     return C.accepted_event_count(read_table(spark, base, "metric_posts"))
+
+
+def metric_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts that the streaming job raises, once it has read the metrics topic to its end."""
+    folder = f"{checkpoint_dir(spark)}/alerts-{uuid4()}"
+    alerts.alert_stream(topic_table_stream(spark, base, "metric_log"), folder, f"{folder}/state", trigger={"availableNow": True}).awaitTermination()
+    return alerts.read_alerts(spark, folder)
