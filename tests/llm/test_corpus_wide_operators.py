@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -43,6 +44,24 @@ def test_hard_negatives_equal_a_comparison_of_all_rows(spark, monkeypatch, block
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_hard_negatives_read_the_lists_of_a_block_once_for_each_anchor(monkeypatch):
+    chance = np.random.default_rng(5)
+    x = np.floor(256 * (chance.normal(size=(4, 16))[np.arange(3_000) % 4] + chance.normal(size=(3_000, 16))))
+    rows = pa.table({"id": np.arange(3_000), "label": np.arange(3_000) // 2 % 4, "vector": list(x)})
+    ends = {c: pa.array([[v]] * 300, pa.list_(pa.float64())) for c, v in (("low", -np.inf), ("high", np.inf))}
+    asked, reaching = [], hard_negatives.InvertedIndex.reaching
+
+    def counted(index, q, threshold):
+        found = reaching(index, q, threshold)
+        asked.append((len(q), len(found[0])))
+        return found
+
+    monkeypatch.setattr(hard_negatives.InvertedIndex, "reaching", counted)
+    found = hard_negatives.best_in_windows(rows, rows.slice(0, 300).append_column("low", ends["low"]).append_column("high", ends["high"]), False, 3)
+    queries, pairs = map(sum, zip(*asked, strict=True))
+    assert found.num_rows == 900 and queries == 300 and pairs < 300 * 3_000 / 10
+
+
 def brute_repeats(texts, length):
     every = [(t or "").encode().split() for t in texts]
     seen = Counter(tuple(w[i:i + length]) for w in every for i in range(len(w) - length + 1))

@@ -5,11 +5,13 @@ negatives are the most similar rows of other labels whose score lies within a
 band below the positive's.  Both are searches for the best few rows in windows
 of scores, and both run as threshold joins:
 
-The rows of a block are indexed by component.  The components at the end of a
-row, whose norm alone can't reach the threshold, stay out of the lists.  Scores
-are summed up list by list, and rows that what is left of their norm can't lift
-over the threshold any more are dropped.  The threshold then sinks until every
-window is full or searched to its lower end, so no row is missed.
+The rows of a block are indexed by component.  A few rows of the block give each
+anchor a threshold: as many of them as it may keep already reach it, so the best
+rows of the block do as well.  The components at the end of a row, whose norm
+alone can't reach any threshold, stay out of the lists.  Scores are summed up
+list by list, and rows that what is left of their norm can't lift over a
+threshold any more are dropped.  A window with too few of the first rows is
+searched to its lower end, so no row is missed.
 
 Anchors are a stated part of the table and meet all its rows, block by block.
 """
@@ -26,10 +28,8 @@ from pyspark.sql import functions as F
 from zonewise.llm.near_vectors import matrix
 from zonewise.session import saved
 
-#: Rows and anchors in a block, anchors handled at once, and components whose lists are read at once.
-BLOCK_ROWS, BLOCK_ANCHORS, AT_ONCE, LISTS = 8_192, 2_048, 128, 8
-#: How far the threshold sinks in each step, as a share of the way from the upper to the lower end of the windows.
-SINK = (0.1, 0.3, 0.6, 1.0)
+#: Rows and anchors in a block, anchors handled at once, components whose lists are read at once, and rows that give the thresholds.
+BLOCK_ROWS, BLOCK_ANCHORS, AT_ONCE, LISTS, FIRST_ROWS = 8_192, 8_192, 128, 32, 1_024
 
 
 class InvertedIndex:
@@ -46,27 +46,28 @@ class InvertedIndex:
         squares = np.cumsum((x * x)[:, ::-1], axis=1)[:, ::-1]
         return np.sqrt(np.stack([squares[:, c] if c < x.shape[1] else np.zeros(len(x)) for c in self.cuts], axis=1)) * (1 + 1e-9)
 
-    def reaching(self, q: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All pairs of a query and a row whose product is at least the query's threshold, and the products."""
-        q = q[:, self.order]
+    def reaching(self, q: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a row: all whose product is at least the query's threshold, and few others.
+
+        The components of the queries are in the order of the index.
+        """
         rest = self.norms(q)
         # a row is in the lists up to its own cut; behind that it can't reach any threshold by itself
         listed = (self.rest * rest.max(axis=0) >= threshold.min()).sum(axis=1)
-        rows = np.flatnonzero(listed)
+        rows = np.argsort(-listed, kind="stable")[:np.count_nonzero(listed)]  # each list holds the first of these
+        x, listed, left = self.x[rows], listed[rows], self.rest[rows]
         total = np.zeros((len(q), len(rows)))
         for k, cut in enumerate(self.cuts[:-1]):
-            here = np.flatnonzero(listed[rows] > k)
-            some = slice(cut, cut + LISTS)
-            total[:, here] += q[:, some] @ self.x[rows[here], some].T
+            n = np.count_nonzero(listed > k)
+            total[:, :n] += q[:, cut:cut + LISTS] @ x[:n, cut:cut + LISTS].T
             # after its last list, or after this one, only the rest of its norm can still add to a row's total
-            behind = np.minimum(listed[rows], k + 1)
-            able = (total + rest[:, behind] * self.rest[rows, behind] >= threshold[:, None]).any(axis=0)
-            rows, total = rows[able], total[:, able]
-        behind = np.minimum(listed[rows], len(self.cuts) - 1)
-        a, b = np.nonzero(total + rest[:, behind] * self.rest[rows, behind] >= threshold[:, None])
-        products = np.einsum("ij,ij->i", q[a], self.x[rows[b]])
-        enough = products >= threshold[a]
-        return a[enough], rows[b[enough]], products[enough]
+            behind = left[np.arange(len(rows)), np.minimum(listed, k + 1)]
+            able = total + rest[:, np.minimum(listed, k + 1)] * behind >= threshold[:, None]
+            some = able.any(axis=0)
+            if np.count_nonzero(some) < 0.7 * len(some):
+                rows, x, listed, left, total, able = rows[some], x[some], listed[some], left[some], total[:, some], able[:, some]
+        a, b = np.nonzero(able)
+        return a, rows[b]
 
 
 def best_in_windows(rows: pa.Table, anchors: pa.Table, same_label: bool, most: int) -> pa.Table:
@@ -76,34 +77,36 @@ def best_in_windows(rows: pa.Table, anchors: pa.Table, same_label: bool, most: i
     """
     x, q = (matrix(t["vector"].combine_chunks()) for t in (rows, anchors))
     index = InvertedIndex(x)
+    x, q = index.x, q[:, index.order]
     ids, own = rows["id"].to_numpy(), anchors["id"].to_numpy()
     codes = pa.chunked_array([*rows["label"].chunks, *anchors["label"].chunks]).combine_chunks().dictionary_encode().indices.to_numpy()
     label, of_anchor = codes[:len(ids)], codes[len(ids):]
     low, high = (matrix(anchors[c].combine_chunks()) for c in ("low", "high"))
     reach = index.rest[:, 0].max() * index.norms(q)[:, :1] + 1
     low, high = np.maximum(low, -reach), np.minimum(high, reach)
+    alike = np.argsort(of_anchor, kind="stable")  # anchors of a label drop much the same rows
     found = []
     for at in range(0, len(own), AT_ONCE):
-        left = np.arange(at, min(at + AT_ONCE, len(own)))
-        for share in SINK:
-            top, bottom = high[left].max(axis=1), low[left].min(axis=1)
-            threshold = bottom if share == 1 else top - share * (top - bottom)
-            a, b, score = index.reaching(q[left], threshold)
-            fits = ((label[b] == of_anchor[left[a]]) == same_label) & (ids[b] != own[left[a]])
-            a, b, score = a[fits], b[fits], score[fits]
-            full, best = np.ones(len(left), bool), []
-            for w in range(low.shape[1]):
-                inside = np.flatnonzero((score >= low[left[a], w]) & (score <= high[left[a], w]))
-                inside = inside[np.lexsort((ids[b[inside]], -score[inside], a[inside]))]
-                place = np.arange(len(inside)) - np.searchsorted(a[inside], a[inside])
-                full &= (np.bincount(a[inside], minlength=len(left)) >= most) | (threshold <= low[left, w])
-                best.append((w, inside[place < most]))
-            for w, k in best:
-                k = k[full[a[k]]]
-                found.append((own[left[a[k]]], np.full(len(k), w), ids[b[k]], score[k].astype(np.int64)))
-            left = left[~full]
-            if not len(left):
-                break
+        some = alike[at:at + AT_ONCE]
+        first = q[some] @ x[:FIRST_ROWS].T
+        fits = ((label[:FIRST_ROWS] == of_anchor[some, None]) == same_label) & (ids[:FIRST_ROWS] != own[some, None])
+        threshold = np.full(len(some), np.inf)
+        for w in range(low.shape[1]):
+            inside = np.where(fits & (first >= low[some, w, None]) & (first <= high[some, w, None]), first, -np.inf)
+            reached = np.partition(inside, -most, axis=1)[:, -most] if most <= inside.shape[1] else -np.inf
+            threshold = np.minimum(threshold, np.maximum(reached, low[some, w]))
+        a, b = index.reaching(q[some], threshold)
+        fits = ((label[b] == of_anchor[some[a]]) == same_label) & (ids[b] != own[some[a]])
+        a, b = a[fits], b[fits]
+        score = np.einsum("ij,ij->i", q[some[a]], x[b])
+        best = np.lexsort((ids[b], -score, a))
+        a, b, score = some[a[best]], b[best], score[best]
+        for w in range(low.shape[1]):
+            inside = np.flatnonzero((score >= low[a, w]) & (score <= high[a, w]))
+            new = np.append(True, np.diff(a[inside]) != 0)[:len(inside)]
+            place = np.arange(len(inside)) - np.maximum.accumulate(np.where(new, np.arange(len(inside)), 0))
+            k = inside[place < most]
+            found.append((own[a[k]], np.full(len(k), w), ids[b[k]], score[k].astype(np.int64)))
     return pa.table(dict(zip(("anchor", "window", "row", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
