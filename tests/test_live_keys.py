@@ -76,6 +76,16 @@ def test_lookup_stream_equals_the_batch_table_and_forgets(spark):
     assert len(forwarded) == len(set(forwarded)) and set(forwarded) <= {r[2] for r in got if r[5] == "miss"} and forwarded
 
 
+def test_a_busy_key_is_kept_in_stretches_of_time(spark, monkeypatch):
+    monkeypatch.setattr(live_lookups, "STRETCH_US", 100 * 1_000_000, raising=False)
+    logs = topic(spark, [(t, {**REQUEST, "request_id": str(t)}) for t in range(0, 1_000, 5)]), topic(spark, [(t, {"key": KEY, "resultado": {}}) for t in range(0, 1_000, 70)])
+    path = run(spark, live_lookups.lookup_stream, logs, [], lateness="1 hour")  # the watermark passes nothing, so all messages stay in the state
+    rows = live_lookups.read_lookups(spark, path)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, lookups.classify_lookups(*logs).collect()))
+    held = live_lookups.waiting_events(spark, path).groupBy("part").count().collect()
+    assert len(held) >= 10 and max(r["count"] for r in held) < 30  # of 215
+
+
 @pytest.mark.parametrize("settle", [live_episodes.settle_episodes(), live_lookups.settle_lookups()])
 def test_settling_in_steps_equals_settling_at_once(settle):
     chance = random.Random(4)

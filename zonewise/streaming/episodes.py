@@ -61,7 +61,7 @@ def episode_events(misses: DataFrame, responses: DataFrame, lateness: str = LATE
     replied = E.responses(responses.withWatermark("published_at", lateness)).select(
         "key", "published_at", F.unix_micros("published_at").alias("t_us"), F.lit(REPLY).alias("rank"), "msg_partition", "msg_offset",
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("text"))
-    return missed.union(replied)
+    return missed.union(replied).withColumn("part", F.col("key"))
 
 
 def timeout_messages(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.operators import lookups as L
@@ -11,6 +11,8 @@ from zonewise.sources.topics import publish
 from zonewise.streaming.settling import LATENESS, Event, Settle, settled_rows, settled_stream, waiting_events
 
 WRITE, REQUEST = 0, 1
+#: State is kept for so many groups of keys, and for stretches of so many microseconds.
+KEY_GROUPS, STRETCH_US = 32, 4 * 3600 * 1_000_000
 COLUMNS = ("msg_partition", "msg_offset", "request_id", "key", "requested_at", "outcome", "written_at")
 
 
@@ -30,15 +32,24 @@ def settle_lookups(ttl_us: int = L.TTL_SECONDS * 1_000_000) -> Settle:
     return settle
 
 
-def lookup_events(requests: DataFrame, responses: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Keyed requests and stored replies of both topics as one stream."""
+def lookup_events(requests: DataFrame, responses: DataFrame, lateness: str = LATENESS, ttl_us: int = L.TTL_SECONDS * 1_000_000) -> DataFrame:
+    """Keyed requests and stored replies of both topics as one stream.
+
+    A reply is part of every stretch of time in which it can still answer a request.
+    """
     asked = L.keyed_request_log(requests.withWatermark("published_at", lateness)).select(
         "key", F.col("requested_at").alias("published_at"), F.unix_micros("requested_at").alias("t_us"), F.lit(REQUEST).alias("rank"), "msg_partition", "msg_offset",
         F.col("request_id").alias("name"), F.col("payload").alias("text"))
     stored = L.writes(responses.withWatermark("published_at", lateness)).select(
         "key", F.col("written_at").alias("published_at"), F.unix_micros("written_at").alias("t_us"), F.lit(WRITE).alias("rank"), "msg_partition", "msg_offset",
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("text"))
-    return asked.union(stored)
+    def start(t: Column) -> Column:
+        return t - F.pmod(t, F.lit(STRETCH_US))
+
+    t = F.col("t_us")
+    last = F.when(F.col("rank") == WRITE, t + ttl_us - 1).otherwise(t)
+    stretches = asked.union(stored).withColumn("start", F.explode(F.sequence(start(t), start(last), F.lit(STRETCH_US))))
+    return stretches.withColumn("part", F.concat_ws("-", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)), "start")).drop("start")
 
 
 def _misses(labelled: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ watermark, and the few older ones that still matter.  When the watermark moves
 on, the events behind it are settled for good by a function that knows the
 key's rules; a timer wakes keys that get no more messages.
 
-What is not settled yet is written as a snapshot with every update of the key.
+The state lies in parts, which the stream names: a key, or several keys during a
+stretch of time.  A topic that is read from its start keeps all its messages
+until the watermark moves, and a busy key would fill a task with them.  Where a
+key's rules look back only so far, its stretches of time are parts of their own.
+
+What is not settled yet is written as a snapshot with every update of the part.
 A reader adds it up: settled rows stay as they are, and the batch operator
 judges the newest snapshots.  Read to their end, the topics thus give the batch
 job's table, wherever they were cut into micro-batches.
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -28,6 +34,8 @@ from zonewise.sources.sinks import write_batch
 #: How far a message may lag behind the newest of its topic.
 LATENESS = "2 minutes"
 WAITING = "waiting"
+#: Rows that a task hands over at once.
+ROWS_AT_ONCE = 10_000
 
 
 class Event(NamedTuple):
@@ -44,45 +52,52 @@ class Event(NamedTuple):
 #: settle(events in order, settled so far, settle until now) -> settled rows, events to keep, next time to wake up.
 Settle = Callable[[list[Event], int, int], tuple[list[dict[str, Any]], list[Event], int | None]]
 
-EVENTS = "key string, published_at timestamp, t_us long, rank int, msg_partition int, msg_offset long, name string, text string"
-ROWS = "kind string, key string, t_us long, rank int, msg_partition int, msg_offset long, name string, text string, end_us long, outcome string, times int"
+EVENTS = "part string, key string, published_at timestamp, t_us long, rank int, msg_partition int, msg_offset long, name string, text string"
+ROWS = "kind string, part string, key string, t_us long, rank int, msg_partition int, msg_offset long, name string, text string, end_us long, outcome string, times int"
 _COLUMNS = [c.split()[0] for c in ROWS.split(", ")]
 
 
 def _updates(settle: Settle):
     def update(group: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before, kept = state.get if state.exists else (0, "[]")
-        events = [Event(*e) for e in json.loads(kept)]
+        by_key = {key: [Event(*e) for e in events] for key, events in json.loads(kept)}
         until = max(before, state.getCurrentWatermarkMs() * 1000)
         if not state.hasTimedOut:
             for batch in batches:
-                some = batch[list(Event._fields)].astype(object).where(batch[list(Event._fields)].notna(), None)
-                events += [e for e in map(Event._make, some.itertuples(index=False, name=None)) if e.t_us >= before]
-        events.sort(key=lambda e: e[:4])
-        rows, events, wake = settle(events, before, until)
-        for row in rows:
-            row["key"] = group[0]
-        # one row without a time, so that an empty snapshot replaces the one before as well
-        rows += [{"kind": WAITING, "key": group[0]}, *({"kind": WAITING, "key": group[0], **e._asdict()} for e in events)]
-        if events:
-            state.update((until, json.dumps(events)))
-            wake = min([e.t_us for e in events if e.t_us >= until] + ([wake] if wake is not None else []), default=events[-1].t_us)
-            state.setTimeoutTimestamp(max(wake, until) // 1000 + 1)
+                some = batch[["key", *Event._fields]].astype(object).where(batch[["key", *Event._fields]].notna(), None)
+                for key, *event in some.itertuples(index=False, name=None):
+                    if event[0] >= before:
+                        by_key.setdefault(key, []).append(Event(*event))
+        settled, waiting, wakes = [], {}, []
+        for key, events in by_key.items():
+            events.sort(key=lambda e: e[:4])
+            rows, events, wake = settle(events, before, until)
+            settled += [{**row, "key": key} for row in rows]
+            if events:
+                waiting[key] = events
+                wakes.append(min([e.t_us for e in events if e.t_us >= until] + ([wake] if wake is not None else []), default=events[-1].t_us))
+        if waiting:
+            state.update((until, json.dumps(list(waiting.items()))))
+            state.setTimeoutTimestamp(max(min(wakes), until) // 1000 + 1)
         else:
             state.remove()
-        yield pd.DataFrame(rows, columns=_COLUMNS).astype({"t_us": "Int64", "rank": "Int32", "msg_partition": "Int32", "msg_offset": "Int64", "end_us": "Int64", "times": "Int32"})
+        # one row without a time, so that an empty snapshot replaces the one before as well
+        rows = chain(settled, [{"kind": WAITING}], ({"kind": WAITING, "key": key, **e._asdict()} for key, events in waiting.items() for e in events))
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pd.DataFrame(some, columns=_COLUMNS).assign(part=group[0]).astype(
+                {"t_us": "Int64", "rank": "Int32", "msg_partition": "Int32", "msg_offset": "Int64", "end_us": "Int64", "times": "Int32"})
 
     return update
 
 
 def settled_stream(events: DataFrame, settle: Settle, path: str, checkpoint: str, publish: Callable[[DataFrame, int], None] | None = None,
                    trigger: dict | None = None):
-    """Start the stream.  Each micro-batch writes its rows below path and then publishes from them.
+    """Start the stream over events with the columns EVENTS.  Each micro-batch writes its rows below path and then publishes from them.
 
     A batch that is replayed after a stop replaces its own rows.
     """
     spark = events.sparkSession
-    found = events.groupBy("key").applyInPandasWithState(_updates(settle), ROWS, "until long, events string", "append", GroupStateTimeout.EventTimeTimeout)
+    found = events.groupBy("part").applyInPandasWithState(_updates(settle), ROWS, "until long, events string", "append", GroupStateTimeout.EventTimeTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
@@ -98,7 +113,7 @@ def settled_rows(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def waiting_events(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot of every key."""
+    """What the newest snapshot of every part holds."""
     rows = settled_rows(spark, path, WAITING)
-    newest = rows.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["key", "batch_id"]).where(F.col("t_us").isNotNull())
+    newest = rows.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["part", "batch_id"]).where(F.col("t_us").isNotNull())
