@@ -1,6 +1,7 @@
 """The archive holds each message once, whatever is read again.  All messages are made up for the tests."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -33,3 +34,13 @@ def test_messages_are_archived_once_after_a_stop_and_a_second_reading(spark):
     assert sorted(map(str, stored.drop("day").collect())) == sorted(map(str, log.select("msg_partition", "msg_offset", "published_at", "payload").collect()))
     assert stored.where(F.col("day") == at(0).date()).count() == 4
     assert archive.archived(spark, f"{root}/none", "queries").count() == 0
+
+
+def test_messages_that_come_once_are_not_dealt_over_tasks(spark):
+    root = tempfile.mkdtemp()
+    topic(spark, [(k * DAY / 50, "{}") for k in range(100)]).coalesce(1).write.parquet(f"{root}/log")
+    stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{root}/log")
+    archive.archive_stream(stream, "queries", f"{root}/table", f"{root}/state", {"availableNow": True}).awaitTermination()
+    files = [f.parent.name for f in Path(f"{root}/table/messages").rglob("*.parquet")]
+    assert len(files) == len(set(files)) == archive.archive_report(spark, f"{root}/table").count()
+    assert archive.archived(spark, f"{root}/table", "queries").distinct().count() == 100

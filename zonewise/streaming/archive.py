@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewise.functions import json_fields as J
-from zonewise.operators.common import held, releasing
+from zonewise.operators.common import bounded_broadcast, held, releasing
 
 MESSAGE = ("msg_partition", "msg_offset")
+BUCKET = ("msg_partition", "bucket")
 SEEN = "msg_partition int, bucket long, bits binary, topic string, batch string, day date"
 ROWS = "rows long, topic string, batch string, day date"
 MESSAGES = "msg_partition int, msg_offset long, published_at timestamp, payload string, topic string, batch string, day date"
@@ -40,26 +41,48 @@ def _bit(bits: str, offset: str) -> F.Column:
     return F.coalesce(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1, F.lit(False))
 
 
+def _bits() -> F.Column:
+    """The bitmap of the messages of a bucket."""
+    return F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset"))
+
+
 def archive_stream(messages: DataFrame, topic: str, path: str, checkpoint: str, trigger: dict | None = None):
     """Write each message of a topic once below path, by topic, batch and day.
 
     A batch that is replayed after a stop replaces its own files.  Streams with
     different checkpoints may archive the same topic one after another.
+    Messages go from the topic to the archive without a shuffle, except near
+    those that come again.
     """
     spark, run = messages.sparkSession, hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def archive(batch: DataFrame, batch_id: int) -> None:
         name = f"{run}-{batch_id}"
+
+        def write(table: DataFrame, part: str) -> str:
+            place = f"{path}/{part}/topic={topic}/batch={name}"
+            table.write.mode("overwrite").partitionBy("day").parquet(place)
+            return place
+
         with releasing():
-            rows = held(batch.withColumn("day", F.to_date("published_at")))
-            days = [r.day for r in rows.select("day").distinct().collect()]
+            rows = batch.withColumns({"day": F.to_date("published_at"), "bucket": F.bitmap_bucket_number("msg_offset")})
+            counted = held(rows.groupBy("day", *BUCKET).agg(F.count("*").alias("rows"), _bits().alias("bits")))
+            days = [r.day for r in counted.select("day").distinct().collect()]
             seen = _table(spark, f"{path}/seen", SEEN).where((F.col("topic") == topic) & (F.col("batch") != name) & F.col("day").isin(days))
-            known = seen.groupBy("msg_partition", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-            once = rows.dropDuplicates(MESSAGE).withColumn("bucket", F.bitmap_bucket_number("msg_offset"))
-            fresh = held(once.join(known, ["msg_partition", "bucket"], "left").where(~_bit("bits", "msg_offset")))
-            bits = fresh.groupBy("day", "msg_partition", "bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset")).alias("bits"))
-            for part, table in (("messages", fresh.select(*messages.columns, "day")), ("rows", rows.groupBy("day").agg(F.count("*").alias("rows"))), ("seen", bits)):
-                table.write.mode("overwrite").partitionBy("day").parquet(f"{path}/{part}/topic={topic}/batch={name}")
+            known = bounded_broadcast(seen.groupBy(*BUCKET).agg(F.bitmap_or_agg("bits").alias("known")))
+            # one row for up to 32,768 messages; only where some of them come again are messages compared one by one
+            here = counted.groupBy(*BUCKET).agg(F.sum("rows").alias("rows"), F.bitmap_or_agg("bits").alias("bits")).join(known, [*BUCKET], "left")
+            again = held(here.where(F.col("known").isNotNull() | (F.bitmap_count("bits") < F.col("rows"))).select(*(F.col(c).alias(f"_{c}") for c in BUCKET)))
+            fresh = rows
+            if not again.isEmpty():
+                inside = F.col("msg_partition").eqNullSafe(F.col("_msg_partition")) & F.col("bucket").eqNullSafe(F.col("_bucket"))
+                once = rows.join(F.broadcast(again), inside, "left_semi").dropDuplicates(MESSAGE)
+                fresh = rows.join(F.broadcast(again), inside, "left_anti").unionByName(
+                    once.join(known, [*BUCKET], "left").where(~_bit("known", "msg_offset")).select(*rows.columns))
+            stored = write(fresh.select(*messages.columns, "day"), "messages")
+            write(counted.groupBy("day").agg(F.sum("rows").alias("rows")), "rows")
+            places = spark.read.schema("msg_partition int, msg_offset long, day date").parquet(stored)
+            write(places.groupBy("day", "msg_partition", F.bitmap_bucket_number("msg_offset").alias("bucket")).agg(_bits().alias("bits")), "seen")
 
     writer = messages.writeStream.foreachBatch(archive).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
